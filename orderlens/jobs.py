@@ -16,6 +16,7 @@ from orderlens.plans import (
     employees,
     ingest,
     logistics,
+    models,
     products,
     quality,
     sales,
@@ -23,6 +24,10 @@ from orderlens.plans import (
 )
 from orderlens.session import new_output_path, shared_folder
 from orderlens.sources import load_tables, read_table
+from orderlens.sources.schemas import ORDER_HEADERS
+from orderlens.sources.snapshots import SnapshotTable
+from orderlens.sources.streams import read_stream
+from orderlens.streaming import orders, revenue
 
 
 def _read(spark: SparkSession, base_dir: str, *names: str):
@@ -410,3 +415,89 @@ def publish_kpi_views(spark: SparkSession, base_dir: str) -> DataFrame:
         "order_size_classes": sales.order_size_classes(d),
     }
     return views.publish_views(spark, results, f"{shared_folder(spark)}/kpi_views")
+
+
+# --- streaming -------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_output_path(spark, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_order_headers_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the header extract into a current orders table and returns the table."""
+    table_path, checkpoint = _stream_paths(spark, "stream_current_orders")
+    table = SnapshotTable(spark, table_path, ORDER_HEADERS)
+    orders.keep_current_orders(read_stream(spark, base_dir, "order_headers"), table, checkpoint).awaitTermination()
+    return table.read()
+
+
+def stream_hourly_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams headers into current orders, then counts distinct orders per hour."""
+    return orders.hourly_order_counts(stream_order_headers_current(spark, base_dir))
+
+
+def stream_new_customer_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams headers and keeps one corrected first-order alert per customer."""
+    root = new_output_path(spark, "stream_new_customer_alerts")
+    current = SnapshotTable(spark, f"{root}/orders", ORDER_HEADERS)
+    alerts = SnapshotTable(spark, f"{root}/alerts", orders.FIRST_ORDER_SCHEMA)
+    stream = read_stream(spark, base_dir, "order_headers")
+    orders.alert_new_customers(stream, current, alerts, f"{root}/checkpoint").awaitTermination()
+    return alerts.read()
+
+
+def stream_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams lines into a monthly revenue table and returns it."""
+    table_path, checkpoint = _stream_paths(spark, "stream_monthly_revenue")
+    (h,) = _read(spark, base_dir, "order_headers")
+    table = SnapshotTable(spark, table_path, "order_year int, order_month int, net_revenue decimal(38,8)")
+    updates = revenue.monthly_revenue_updates(read_stream(spark, base_dir, "order_details"), h)
+    revenue.run_into_table(updates, table, ["order_year", "order_month"], checkpoint).awaitTermination()
+    return table.read()
+
+
+def stream_product_units_sliding_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams lines into units per product per sliding 7-day window and returns them."""
+    table_path, checkpoint = _stream_paths(spark, "stream_product_units_sliding_week")
+    (h,) = _read(spark, base_dir, "order_headers")
+    table = SnapshotTable(
+        spark,
+        table_path,
+        "window_start timestamp_ntz, window_end timestamp_ntz, product_id bigint, units bigint",
+    )
+    updates = revenue.product_units_sliding_week_updates(read_stream(spark, base_dir, "order_details"), h)
+    revenue.run_into_table(updates, table, ["window_start", "product_id"], checkpoint).awaitTermination()
+    return table.read()
+
+
+def stream_daily_revenue_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams lines into daily revenue closed by a two-day lateness watermark."""
+    table_path, checkpoint = _stream_paths(spark, "stream_daily_revenue_watermarked")
+    (h,) = _read(spark, base_dir, "order_headers")
+    table = SnapshotTable(spark, table_path, "order_day date, net_revenue decimal(38,8)")
+    updates = revenue.daily_revenue_watermarked(read_stream(spark, base_dir, "order_details"), h)
+    revenue.run_into_table(updates, table, ["order_day"], checkpoint, output_mode="append").awaitTermination()
+    return table.read()
+
+
+# --- learned models --------------------------------------------------------
+
+def customer_segment_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d = _read(spark, base_dir, "order_headers", "order_details")
+    return models.customer_segment_clusters(h, d)
+
+
+def churn_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d = _read(spark, base_dir, "order_headers", "order_details")
+    return models.churn_risk_model(h, d)
+
+
+def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d = _read(spark, base_dir, "order_headers", "order_details")
+    return models.product_demand_forecast(h, d)
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d, p = _read(spark, base_dir, "order_headers", "order_details", "products")
+    return models.product_recommendations(h, d, p)

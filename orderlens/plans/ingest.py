@@ -9,14 +9,13 @@ batches, committing each merged snapshot atomically.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.plans.quality import LINE_COLUMNS, checked_lines
 from orderlens.plans.reference_sql import WITH_LINES
 from orderlens.sources import current_headers
+from orderlens.sources.snapshots import SnapshotTable
 from orderlens.sources.schemas import ORDER_HEADERS
 
 HEADER_COLUMNS = [f.name for f in ORDER_HEADERS.fields]
@@ -88,50 +87,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class SnapshotTable:
-    """A table kept as numbered, immutable snapshots under one folder.
-
-    A merge writes the new snapshot to a private staging folder and then renames
-    it to the next number; a rename is atomic on HDFS and local file systems,
-    so readers see either the previous snapshot or the new one, never a partial
-    write. (On object stores without atomic rename, point ``root`` at a file
-    system that has it.)
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _versions(self) -> list[int]:
-        if not self._fs.exists(self._path(self.root)):
-            return []
-        out = []
-        for status in self._fs.listStatus(self._path(self.root)):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                out.append(int(name[1:]))
-        return sorted(out)
-
-    def latest(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.schema(ORDER_HEADERS).parquet(f"{self.root}/v{versions[-1]:08d}")
-
-    def commit(self, df: DataFrame) -> int:
-        versions = self._versions()
-        number = (versions[-1] + 1) if versions else 1
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(staging)
-        target = f"{self.root}/v{number:08d}"
-        if not self._fs.rename(self._path(staging), self._path(target)):
-            raise RuntimeError(f"could not commit snapshot {target}")
-        return number
-
-
 def merge_header_batch(table: SnapshotTable, batch: DataFrame) -> DataFrame:
     """Merge one batch of header rows into the current-orders snapshot table.
 
@@ -139,8 +94,5 @@ def merge_header_batch(table: SnapshotTable, batch: DataFrame) -> DataFrame:
     when the order is absent, and changes nothing otherwise, so repeated rows
     and a re-run batch leave the result unchanged. Returns the committed table.
     """
-    incoming = batch.select(*HEADER_COLUMNS)
-    existing = table.latest()
-    combined = incoming if existing is None else existing.select(*HEADER_COLUMNS).unionByName(incoming)
-    table.commit(current_orders(combined))
+    table.merge_newest(batch.select(*HEADER_COLUMNS), "order_id", "row_version")
     return table.latest()

@@ -393,7 +393,7 @@ GROUP BY 1, 2
 """
 
 
-def distinct_customers_by_month_approx(headers: DataFrame, relative_error: float = 0.005) -> DataFrame:
+def distinct_customers_by_month_approx(headers: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct ordering customers per calendar month.
 
     HyperLogLog++ sketches merge map-side, so each month costs a fixed-size

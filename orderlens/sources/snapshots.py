@@ -1,0 +1,93 @@
+"""Tables kept as numbered, immutable Parquet snapshots under one folder.
+
+Used as the sink of batch merges and streaming upserts. A change is written
+whole to a private staging folder and then renamed to the next snapshot
+number. A directory rename is atomic on HDFS and on local file systems, so
+readers see either the previous snapshot or the new one, never a partial
+write, and a failed write leaves the table unchanged. (On object stores
+without atomic rename, place ``root`` on a file system that has it.)
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class SnapshotTable:
+    """A folder of snapshots ``v00000001``, ``v00000002``, ...; the highest is current."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _versions(self) -> list[int]:
+        if not self._fs.exists(self._path(self.root)):
+            return []
+        out = []
+        for status in self._fs.listStatus(self._path(self.root)):
+            name = status.getPath().getName()
+            if name.startswith("v") and name[1:].isdigit():
+                out.append(int(name[1:]))
+        return sorted(out)
+
+    def latest(self) -> DataFrame | None:
+        """The current snapshot, or None before the first commit."""
+        versions = self._versions()
+        if not versions:
+            return None
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(f"{self.root}/v{versions[-1]:08d}")
+
+    def read(self) -> DataFrame:
+        """The current snapshot; an empty frame with the table schema before any commit."""
+        current = self.latest()
+        if current is not None:
+            return current
+        if self.schema is None:
+            raise ValueError(f"{self.root} has no snapshot yet and no declared schema")
+        return self.spark.createDataFrame([], self.schema)
+
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the next snapshot, atomically; returns its number."""
+        versions = self._versions()
+        number = (versions[-1] + 1) if versions else 1
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(staging)
+        target = f"{self.root}/v{number:08d}"
+        if not self._fs.rename(self._path(staging), self._path(target)):
+            raise RuntimeError(f"could not commit snapshot {target}")
+        return number
+
+    def upsert(self, changes: DataFrame, keys: list[str]) -> int:
+        """Replace the rows of the keys present in ``changes``; insert new keys.
+
+        Applying the same changes twice gives the same table.
+        """
+        current = self.latest()
+        if current is None:
+            return self.commit(changes)
+        kept = current.join(changes.select(*keys).distinct(), keys, "left_anti")
+        return self.commit(kept.unionByName(changes.select(*current.columns)))
+
+    def merge_newest(self, changes: DataFrame, key: str, version: str) -> int:
+        """Keep, per ``key``, the row with the highest ``version`` among old and new rows.
+
+        Idempotent and independent of batch order: re-applying a batch, or
+        applying batches in another order, leaves the same table.
+        """
+        current = self.latest()
+        combined = changes if current is None else current.unionByName(changes.select(*current.columns))
+        newest_first = Window.partitionBy(key).orderBy(F.col(version).desc())
+        return self.commit(
+            combined.withColumn("_rank", F.row_number().over(newest_first))
+            .where(F.col("_rank") == 1)
+            .drop("_rank")
+        )
