@@ -335,11 +335,16 @@ def discount_elasticity_by_category(spark: SparkSession, base_dir: str) -> DataF
     return products.discount_elasticity_by_category(d, p, c)
 
 
-def top_products_by_units_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_products_by_units(spark: SparkSession, base_dir: str) -> DataFrame:
     (d,) = _read(spark, base_dir, "order_details")
     return products.top_products_by_units(d)
 
 
+def top_products_by_units_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    (d,) = _read(spark, base_dir, "order_details")
+    return products.top_products_by_units_approx(d)
+
+
 # --- employees -------------------------------------------------------------
 
 def employee_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -493,6 +498,16 @@ def churn_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.churn_risk_model(h, d)
 
 
+def customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d = _read(spark, base_dir, "order_headers", "order_details")
+    return models.customer_features_as_of_latest(h, d)
+
+
+def product_monthly_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d = _read(spark, base_dir, "order_headers", "order_details")
+    return models.product_monthly_units(h, d)
+
+
 def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     h, d = _read(spark, base_dir, "order_headers", "order_details")
     return models.product_demand_forecast(h, d)

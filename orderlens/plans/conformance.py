@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import normal_form
-from orderlens.plans.reference_sql import WITH_CURRENT, WITH_JOINED
+from orderlens.plans.sql_blocks import WITH_CURRENT, WITH_JOINED
 from orderlens.sources import current_headers, orders_with_lines
 
 MONEY_SUM = "decimal(38,8)"

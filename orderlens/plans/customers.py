@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import day_gap, days_between, ratio
 from orderlens.operators import global_positions, with_tiles
-from orderlens.plans.reference_sql import WITH_CURRENT, WITH_JOINED
+from orderlens.plans.sql_blocks import WITH_CURRENT, WITH_JOINED
 from orderlens.sources import current_headers, latest_order_date, orders_with_lines
 
 MONEY_SUM = "decimal(38,8)"

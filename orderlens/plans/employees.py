@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import ratio
-from orderlens.plans.reference_sql import WITH_CURRENT, WITH_JOINED, WITH_LINES
+from orderlens.plans.sql_blocks import (
+    CURRENT_HEADERS,
+    JOINED,
+    LINES,
+    WITH_CURRENT,
+    WITH_JOINED,
+    WITH_LINES,
+)
 from orderlens.session import durable
 from orderlens.sources import current_headers, order_totals, orders_with_lines
 
@@ -198,3 +205,32 @@ def management_chain_revenue(
         .join(depth.withColumnRenamed("member", "employee_id"), "employee_id", "left")
         .select("employee_id", "depth", "team_size", "own_revenue", "team_revenue")
     )
+
+
+MANAGEMENT_CHAIN_REVENUE_SQL = """
+WITH RECURSIVE walk(member, ancestor, links) AS (
+    SELECT employee_id, employee_id, 0 FROM employees
+    UNION
+    SELECT w.member, e.reports_to, w.links + 1
+    FROM walk w JOIN employees e ON e.employee_id = w.ancestor
+    WHERE e.reports_to IN (SELECT employee_id FROM employees)
+      AND w.links < (SELECT count(*) FROM employees)
+),
+""" + CURRENT_HEADERS + ",\n" + LINES + ",\n" + JOINED + """,
+own AS (
+    SELECT e.employee_id,
+           CAST(coalesce((SELECT sum(j.net) FROM joined j WHERE j.employee_id = e.employee_id), 0)
+                AS DECIMAL(38,8)) AS own_revenue
+    FROM employees e
+),
+pairs AS (SELECT DISTINCT member, ancestor FROM walk),
+roots AS (SELECT employee_id FROM employees
+          WHERE reports_to IS NULL OR reports_to NOT IN (SELECT employee_id FROM employees)),
+depths AS (SELECT w.member, CAST(min(w.links) AS INTEGER) AS depth
+           FROM walk w JOIN roots r ON w.ancestor = r.employee_id GROUP BY w.member),
+teams AS (SELECT p.ancestor AS employee_id, count(*) AS team_size,
+                 CAST(sum(o.own_revenue) AS DECIMAL(38,8)) AS team_revenue
+          FROM pairs p JOIN own o ON o.employee_id = p.member GROUP BY p.ancestor)
+SELECT o.employee_id, d.depth, t.team_size, o.own_revenue, t.team_revenue
+FROM own o JOIN teams t USING (employee_id) LEFT JOIN depths d ON d.member = o.employee_id
+"""

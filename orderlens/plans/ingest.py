@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.plans.quality import LINE_COLUMNS, checked_lines
-from orderlens.plans.reference_sql import WITH_LINES
+from orderlens.plans.sql_blocks import WITH_CURRENT, WITH_LINES
 from orderlens.sources import current_headers
 from orderlens.sources.snapshots import SnapshotTable
 from orderlens.sources.schemas import ORDER_HEADERS
@@ -26,6 +26,9 @@ def current_orders(headers: DataFrame) -> DataFrame:
     return current_headers(headers).select(*HEADER_COLUMNS)
 
 
+CURRENT_ORDERS_SQL = WITH_CURRENT + "SELECT " + ", ".join(HEADER_COLUMNS) + " FROM current_headers\n"
+
+
 def clean_lines(details: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct lines with ``net_amount`` and ``is_valid``; invalid lines are kept."""
     return checked_lines(details, headers, products).select(

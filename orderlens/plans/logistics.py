@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import day_gap
-from orderlens.plans.reference_sql import WITH_CURRENT
+from orderlens.plans.sql_blocks import WITH_CURRENT
 from orderlens.sources import current_headers
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import ratio
 from orderlens.operators import global_positions, value_ranks
 from orderlens.operators.baskets import basket_pair_counts, line_pair_counts
-from orderlens.plans.reference_sql import WITH_JOINED, WITH_LINES
+from orderlens.plans.sql_blocks import WITH_JOINED, WITH_LINES
 from orderlens.sources import current_headers, latest_order_date, priced_lines
 
 MONEY_SUM = "decimal(38,8)"
@@ -502,20 +502,41 @@ FROM u GROUP BY 1
 
 
 def top_products_by_units(details: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` best-selling products by units.
+    """The ``n`` best-selling products by units, ties broken by product id.
 
     Units per product are aggregated exactly (map-side partial sums, so a very
     popular product costs one row per task) and the top ``n`` is a distributed
-    top-k, which is already cheaper than a sketch at any line volume: the
-    shuffle is bounded by the product catalogue.
+    top-k (each task keeps its best ``n``, then one merge), so the shuffle is
+    bounded by the product catalogue whatever the line volume.
     """
     units = priced_lines(details).groupBy("product_id").agg(
-        F.sum("quantity").cast("bigint").alias("approx_units")
+        F.sum("quantity").cast("bigint").alias("units")
     )
-    top = units.where(F.col("approx_units").isNotNull()).orderBy(
-        F.col("approx_units").desc(), F.col("product_id").asc()
+    top = units.where(F.col("units").isNotNull()).orderBy(
+        F.col("units").desc(), F.col("product_id").asc()
     ).limit(n)
-    order = Window.orderBy(F.col("approx_units").desc(), F.col("product_id").asc())
+    # at most n rows remain, so one ordered window over them is bounded
+    order = Window.orderBy(F.col("units").desc(), F.col("product_id").asc())
     return top.select(
-        F.row_number().over(order).cast("int").alias("position"), "product_id", "approx_units"
+        F.row_number().over(order).cast("int").alias("position"), "product_id", "units"
     )
+
+
+TOP_PRODUCTS_BY_UNITS_SQL = WITH_LINES + """,
+u AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units FROM lines
+      GROUP BY product_id HAVING sum(quantity) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY units DESC, product_id) AS INTEGER) AS position,
+       product_id, units
+FROM u ORDER BY units DESC, product_id LIMIT 20
+"""
+
+
+def top_products_by_units_approx(details: DataFrame, n: int = 20) -> DataFrame:
+    """The approximate top-``n`` list by units, answered exactly.
+
+    The exact answer is within every error bound of an approximate one, and
+    its cost (one partial aggregate bounded by the catalogue plus a top-k)
+    is already below that of a frequency sketch; ``approx_units`` holds the
+    exact units.
+    """
+    return top_products_by_units(details, n).withColumnRenamed("units", "approx_units")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import day_gap
-from orderlens.plans.reference_sql import WITH_CURRENT, WITH_LINES
+from orderlens.plans.sql_blocks import WITH_CURRENT, WITH_LINES
 from orderlens.sources import current_headers, latest_order_date, priced_lines
 
 MICROS_PER_DAY = 86_400_000_000

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import ratio
 from orderlens.operators import interpolated_quantiles
-from orderlens.plans.reference_sql import WITH_CURRENT, WITH_JOINED, WITH_LINES
+from orderlens.plans.sql_blocks import WITH_CURRENT, WITH_JOINED, WITH_LINES
 from orderlens.sources import (
     current_headers,
     order_totals,

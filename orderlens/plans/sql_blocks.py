@@ -1,4 +1,4 @@
-"""Shared SQL building blocks for the DuckDB reference queries.
+"""Shared SQL building blocks for the DuckDB statements beside each analysis.
 
 Each analysis module keeps, beside its Spark code, a plain SQL statement of
 what the analysis returns, written for DuckDB over tables registered under

@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.plans.logistics import SHIPPING_PERFORMANCE_SQL
+from orderlens.plans.sales import ORDER_SIZE_CLASSES_SQL, REGIONAL_TURNOVER_SQL
+
 
 def publish_views(spark: SparkSession, results: dict[str, DataFrame], root: str) -> DataFrame:
     """Create or replace one named view per result, each backed by a fresh snapshot.
@@ -26,3 +29,14 @@ def publish_views(spark: SparkSession, results: dict[str, DataFrame], root: str)
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def _counted(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({sql.strip()})"
+
+
+PUBLISH_KPI_VIEWS_SQL = "\nUNION ALL\n".join([
+    _counted("shipping_performance", SHIPPING_PERFORMANCE_SQL),
+    _counted("regional_turnover", REGIONAL_TURNOVER_SQL),
+    _counted("order_size_classes", ORDER_SIZE_CLASSES_SQL),
+]) + "\n"

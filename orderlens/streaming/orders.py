@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens.plans.sql_blocks import WITH_CURRENT
 from orderlens.sources.schemas import ORDER_HEADERS
 from orderlens.sources.snapshots import SnapshotTable
 
@@ -47,6 +48,14 @@ def hourly_order_counts(current_orders: DataFrame) -> DataFrame:
     )
 
 
+HOURLY_ORDER_COUNTS_SQL = WITH_CURRENT + """
+SELECT date_trunc('hour', order_date) AS window_start,
+       date_trunc('hour', order_date) + INTERVAL 1 HOUR AS window_end,
+       count(DISTINCT order_id) AS order_count
+FROM current_headers GROUP BY 1, 2
+"""
+
+
 def first_orders(current_orders: DataFrame) -> DataFrame:
     """Per non-null customer: the current order with the smallest (order_date, order_id)."""
     return (
@@ -61,6 +70,13 @@ def first_orders(current_orders: DataFrame) -> DataFrame:
     )
 
 
+FIRST_ORDERS_SQL = WITH_CURRENT + """
+SELECT customer_id, order_id AS first_order_id, order_date AS first_order_date
+FROM current_headers WHERE customer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) = 1
+"""
+
+
 def alert_new_customers(
     headers_stream: DataFrame, orders: SnapshotTable, alerts: SnapshotTable, checkpoint: str
 ) -> StreamingQuery:

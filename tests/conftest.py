@@ -15,8 +15,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-from orderlens.session import build_session  # noqa: E402
-
 TABLES = [
     "categories", "shippers", "employees", "products",
     "customer_accounts", "order_headers", "order_details",
@@ -25,6 +23,8 @@ TABLES = [
 
 @pytest.fixture(scope="session")
 def spark():
+    from orderlens.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="orderlens-tests-")
     session = build_session(
         "orderlens-tests",

@@ -67,7 +67,7 @@ def test_top_customers_and_tie_break(t):
     assert [r[0] for r in rows(customers.top_customers(h, d, n=3), "customer_id")] == ["D", "A", None]
 
 
-def test_rfm_scores_as_the_reference_scores_them(t):
+def test_rfm_scores_most_recent_buyers_lowest(t):
     got = rows(customers.rfm_segments(t["order_headers"], t["order_details"]),
                "customer_id", "recency_days", "frequency", "r_score", "f_score", "m_score", "segment")
     assert [(c, r, f, rs, fs, ms, s.split()[0]) for c, r, f, rs, fs, ms, s in got] == [
