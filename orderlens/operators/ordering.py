@@ -5,14 +5,18 @@ Ranks over products, tiles over customers, running shares and exact quantiles
 over orders would all do that. The helpers here keep the same exact results
 distributed:
 
-1. Range-partition the rows on the sort keys into ``buckets`` ordered ranges
+1. Materialise the input once in the shared checkpoint folder: choosing range
+   boundaries samples the rows and the shuffle reads them again, so an
+   unmaterialised input (typically an aggregate over the whole line table)
+   would be computed twice.
+2. Range-partition the rows on the sort keys into ``buckets`` ordered ranges
    (Spark samples the keys to pick the boundaries) and tag each row with its
    range. The tagged rows are checkpointed, so every later branch sees the same
    assignment even if the sample would differ on recomputation or an executor is
    lost.
-2. Count (and sum) each range: one small row per range, at most ``buckets``
+3. Count (and sum) each range: one small row per range, at most ``buckets``
    rows, which is the only thing brought to the driver.
-3. Within each range, a window partitioned by the range gives local positions
+4. Within each range, a window partitioned by the range gives local positions
    and running sums; the prefix totals of the earlier ranges are added as
    literals.
 
@@ -73,6 +77,18 @@ def _null_safe_add(a: Column, b: Column) -> Column:
     )
 
 
+def _ranged(df: DataFrame, order_by: list[Column], n_buckets: int, materialise: bool = True) -> DataFrame:
+    """``df`` materialised, then range-partitioned on ``order_by`` and tagged ``_range``.
+
+    ``materialise=False`` skips the first write for inputs that are already
+    cheap to recompute, such as rows just read back from a checkpoint.
+    """
+    source = durable(df) if materialise else df
+    return durable(
+        source.repartitionByRange(n_buckets, *order_by).withColumn("_range", F.spark_partition_id())
+    )
+
+
 def global_positions(
     df: DataFrame,
     order_by: list[Column],
@@ -80,6 +96,7 @@ def global_positions(
     position: str = "position",
     running_sums: dict[str, str] | None = None,
     buckets: int | None = None,
+    materialise: bool = True,
 ) -> Positioned:
     """Add a 1-based ``position`` under ``order_by`` and inclusive running sums.
 
@@ -88,11 +105,7 @@ def global_positions(
     """
     running_sums = running_sums or {}
     n_buckets = _bucket_count(df, buckets)
-    ranged = durable(
-        df.repartitionByRange(n_buckets, *order_by).withColumn(
-            "_range", F.spark_partition_id()
-        )
-    )
+    ranged = _ranged(df, order_by, n_buckets, materialise)
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
         F.sum(src).alias(f"_sum_{i}") for i, src in enumerate(running_sums.values())
     ]
@@ -171,35 +184,44 @@ def tile_of(position: Column, total: int, tiles: int) -> Column:
 
 
 def with_tiles(
-    df: DataFrame, order_by: list[Column], tile: str, tiles: int = 4, buckets: int | None = None
+    df: DataFrame,
+    order_by: list[Column],
+    tile: str,
+    tiles: int = 4,
+    buckets: int | None = None,
+    materialise: bool = True,
 ) -> DataFrame:
     """Add ``ntile(tiles)`` over ``order_by`` (keys should be unique)."""
-    placed = global_positions(df, order_by, position="_tile_pos", buckets=buckets)
+    placed = global_positions(
+        df, order_by, position="_tile_pos", buckets=buckets, materialise=materialise
+    )
     return placed.frame.withColumn(tile, tile_of(F.col("_tile_pos"), placed.total, tiles)).drop(
         "_tile_pos"
     )
 
 
 def order_statistics(
-    df: DataFrame, value: str, ranks: list[int], buckets: int | None = None
-) -> dict[int, object]:
-    """Values at the given 1-based ranks among the non-null ``value`` sorted ascending.
-
-    Only the ranges holding a requested rank are sorted. Ties are spread by a
-    hash of the row so one frequent value does not land in a single range.
+    df: DataFrame, value: str, ranks, buckets: int | None = None
+) -> tuple[int, dict[int, object]]:
+    """Values at 1-based ranks among the non-null ``value`` sorted ascending.
+
+    ``ranks`` is a list of ranks, or a function from the non-null count ``n`` to
+    that list (for quantiles, whose positions depend on ``n``); ``n`` comes from
+    the per-range counts, so the rows are not counted in a separate pass.
+    Returns ``(n, {rank: value})``. Only the ranges holding a requested rank are
+    sorted. Ties are spread by a hash of the row so one frequent value does not
+    land in a single range.
     """
-    wanted = sorted(set(ranks))
-    if not wanted:
-        return {}
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
     vals = df.where(F.col(value).isNotNull()).select(value, spread.alias("_spread"))
     n_buckets = _bucket_count(df, buckets)
-    ranged = durable(
-        vals.repartitionByRange(n_buckets, F.col(value), F.col("_spread")).withColumn(
-            "_range", F.spark_partition_id()
-        )
-    )
-    counts = {r["_range"]: r["_rows"] for r in ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).collect()}
+    ranged = _ranged(vals, [F.col(value), F.col("_spread")], n_buckets)
+    counts = {
+        r["_range"]: r["_rows"]
+        for r in ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).collect()
+    }
+    n = sum(counts.values())
+    wanted = sorted(set(ranks(n) if callable(ranks) else ranks))
     offsets, acc = {}, 0
     for b in range(n_buckets):
         offsets[b] = acc
@@ -211,7 +233,7 @@ def order_statistics(
                 targets[k] = (b, k - offsets[b])
                 break
     if not targets:
-        return {}
+        return n, {}
     needed_ranges = sorted({b for b, _ in targets.values()})
     local = Window.partitionBy("_range").orderBy(F.col(value), F.col("_spread"))
     picks = (
@@ -226,7 +248,7 @@ def order_statistics(
         .collect()
     )
     by_place = {(r["_range"], r["_local"]): r[value] for r in picks}
-    return {k: by_place[t] for k, t in targets.items()}
+    return n, {k: by_place[t] for k, t in targets.items()}
 
 
 def count_non_null(df: DataFrame, value: str) -> int:
@@ -240,18 +262,24 @@ def interpolated_quantiles(
 
     Decimal inputs are interpolated in exact decimal arithmetic.
     """
-    n = count_non_null(df, value)
+
+    def places(n: int) -> dict[float, tuple[Decimal, int, int]]:
+        out = {}
+        for f in fractions:
+            h = Decimal(1) + Decimal(n - 1) * Decimal(str(f))
+            out[f] = (h, int(floor(h)), int(ceil(h)))
+        return out
+
+    n, stats = order_statistics(
+        df,
+        value,
+        lambda n: [p for _, lo, hi in places(n).values() for p in (lo, hi)] if n else [],
+        buckets=buckets,
+    )
     if n == 0:
         return {f: None for f in fractions}
-    places = {}
-    for f in fractions:
-        h = Decimal(1) + Decimal(n - 1) * Decimal(str(f))
-        places[f] = (h, int(floor(h)), int(ceil(h)))
-    stats = order_statistics(
-        df, value, [p for _, lo, hi in places.values() for p in (lo, hi)], buckets=buckets
-    )
     out = {}
-    for f, (h, lo, hi) in places.items():
+    for f, (h, lo, hi) in places(n).items():
         a, b = stats[lo], stats[hi]
         if isinstance(a, Decimal):
             out[f] = a + (h - lo) * (b - a)

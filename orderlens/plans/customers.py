@@ -79,8 +79,11 @@ def rfm_segments(headers: DataFrame, details: DataFrame, recent_is_best: bool =
     cid = F.col("customer_id").asc_nulls_first()
     recency = F.col("recency_days").desc() if recent_is_best else F.col("recency_days").asc()
     scored = with_tiles(metrics, [recency, cid], "r_score")
-    scored = with_tiles(scored, [F.col("frequency").asc(), cid], "f_score")
-    scored = with_tiles(scored, [F.col("monetary_value").asc_nulls_first(), cid], "m_score")
+    # the later passes start from rows read back from the first one's checkpoint
+    scored = with_tiles(scored, [F.col("frequency").asc(), cid], "f_score", materialise=False)
+    scored = with_tiles(
+        scored, [F.col("monetary_value").asc_nulls_first(), cid], "m_score", materialise=False
+    )
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = (
         F.when((r >= 3) & (f >= 3) & (m >= 3), "Champions / VIP")
