@@ -118,8 +118,10 @@ def employee_order_profile(headers: DataFrame, details: DataFrame) -> DataFrame:
         F.sum("order_amount").alias("_revenue"),
         F.count("_is_first").alias("_firsts"),
     )
-    everyone = Window.partitionBy(F.lit(1))
-    pooled = ratio(F.sum("_firsts").over(everyone), F.sum("order_count").over(everyone))
+    per_rep = durable(per_rep)
+    # the pooled share is one scalar over all reps, computed once from the per-rep rows
+    totals = per_rep.agg(F.sum("_firsts").alias("f"), F.sum("order_count").alias("n")).first()
+    pooled = F.lit(totals["f"] / totals["n"] if totals["n"] else None).cast("double")
     share = ratio(F.col("_firsts"), F.col("order_count"))
     return per_rep.select(
         "employee_id",
