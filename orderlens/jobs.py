@@ -258,6 +258,11 @@ def foreign_ship_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return conformance.foreign_ship_orders(h, c)
 
 
+def customer_ship_country_mismatch_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, c = _read(spark, base_dir, "order_headers", "customer_accounts")
+    return conformance.customer_ship_country_mismatch_rate(h, c)
+
+
 def duplicate_customer_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     (c,) = _read(spark, base_dir, "customer_accounts")
     return conformance.duplicate_customer_accounts(c)
@@ -335,6 +340,11 @@ def discount_elasticity_by_category(spark: SparkSession, base_dir: str) -> DataF
     return products.discount_elasticity_by_category(d, p, c)
 
 
+def product_price_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
+    (d,) = _read(spark, base_dir, "order_details")
+    return products.product_price_elasticity(d)
+
+
 def top_products_by_units(spark: SparkSession, base_dir: str) -> DataFrame:
     (d,) = _read(spark, base_dir, "order_details")
     return products.top_products_by_units(d)
@@ -404,6 +414,11 @@ def shipper_lead_time_percentiles_approx(spark: SparkSession, base_dir: str) ->
     return logistics.shipper_lead_time_percentiles_approx(h, s)
 
 
+def carrier_cost_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, s = _read(spark, base_dir, "order_headers", "shippers")
+    return logistics.carrier_cost_per_day(h, s)
+
+
 def open_backlog_by_shipper(spark: SparkSession, base_dir: str) -> DataFrame:
     (h,) = _read(spark, base_dir, "order_headers")
     return logistics.open_backlog_by_shipper(h)

@@ -96,8 +96,12 @@ FROM joined j JOIN a ON j.customer_id = a.customer_id GROUP BY 1
 """
 
 
-def foreign_ship_orders(headers: DataFrame, customers: DataFrame) -> DataFrame:
-    """Current orders shipped to a country other than the customer's home country."""
+def _compared_orders(headers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Current orders with a ship country whose customer has a home country.
+
+    Adds ``home_country`` and ``_foreign``: do the two normal forms differ.
+    Normal forms are computed once per distinct spelling and joined back.
+    """
     orders = current_headers(headers).where(F.col("ship_country").isNotNull()).select(
         "order_id", "customer_id", "ship_country"
     )
@@ -114,11 +118,49 @@ def foreign_ship_orders(headers: DataFrame, customers: DataFrame) -> DataFrame:
         orders.join(homes, "customer_id")
         .join(home_form, "home_country")
         .join(ship_form, "ship_country")
-        .where(F.col("_home_form") != F.col("_ship_form"))
+        .withColumn("_foreign", F.col("_home_form") != F.col("_ship_form"))
+    )
+
+
+def foreign_ship_orders(headers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Current orders shipped to a country other than the customer's home country."""
+    return (
+        _compared_orders(headers, customers)
+        .where(F.col("_foreign"))
         .select("order_id", "customer_id", "home_country", "ship_country")
     )
 
 
+def customer_ship_country_mismatch_rate(headers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer: the share of its orders shipped outside its home country.
+
+    Counts current orders with a ship country, for customers whose account
+    has a home country; countries are compared by normal form, so spelling
+    variants of one country are not a mismatch.
+    """
+    return _compared_orders(headers, customers).groupBy("customer_id", "home_country").agg(
+        F.count(F.lit(1)).alias("compared_orders"),
+        F.count_if(F.col("_foreign")).alias("foreign_orders"),
+        (F.count_if(F.col("_foreign")) / F.count(F.lit(1))).cast("double").alias("foreign_share"),
+    )
+
+
+CUSTOMER_SHIP_COUNTRY_MISMATCH_RATE_SQL = WITH_CURRENT + """,
+c AS (
+    SELECT h.customer_id, a.country AS home_country,
+           lower(regexp_replace(regexp_replace(nfc_normalize(h.ship_country), '^\\s+|\\s+$', '', 'g'),
+                 '\\s+', ' ', 'g'))
+        <> lower(regexp_replace(regexp_replace(nfc_normalize(a.country), '^\\s+|\\s+$', '', 'g'),
+                 '\\s+', ' ', 'g')) AS is_foreign
+    FROM current_headers h JOIN customer_accounts a ON h.customer_id = a.customer_id
+    WHERE h.ship_country IS NOT NULL AND a.country IS NOT NULL)
+SELECT customer_id, home_country, count(*) AS compared_orders,
+       count(*) FILTER (WHERE is_foreign) AS foreign_orders,
+       CAST(count(*) FILTER (WHERE is_foreign) AS DOUBLE) / count(*) AS foreign_share
+FROM c GROUP BY 1, 2
+"""
+
+
 FOREIGN_SHIP_ORDERS_SQL = WITH_CURRENT + """
 SELECT h.order_id, h.customer_id, a.country AS home_country, h.ship_country
 FROM current_headers h JOIN customer_accounts a ON h.customer_id = a.customer_id

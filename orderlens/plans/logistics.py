@@ -139,3 +139,34 @@ SELECT ship_via, count(*) AS open_orders, CAST(sum(freight) AS DECIMAL(38,4)) AS
        min(order_date) AS oldest_order_date
 FROM current_headers WHERE shipped_date IS NULL GROUP BY 1
 """
+
+
+def carrier_cost_per_day(headers: DataFrame, shippers: DataFrame) -> DataFrame:
+    """Freight per shipping day for each carrier and destination country.
+
+    Over valid shipments with a recorded freight: shipments, total freight,
+    total shipping days, freight per day (total freight / total days; NULL when
+    every shipment left on its order date) and mean days, so carriers can be
+    compared on cost and speed per route. One partially aggregated grouping.
+    """
+    costed = valid_shipments(headers, shippers).where(F.col("freight").isNotNull())
+    return costed.groupBy("shipper_name", "ship_country").agg(
+        F.count(F.lit(1)).alias("orders_shipped"),
+        F.sum("freight").cast("decimal(38,4)").alias("total_freight"),
+        F.sum("days").cast("bigint").alias("total_days"),
+        F.try_divide(F.sum("freight").cast("double"), F.sum("days").cast("double")).alias(
+            "freight_per_day"
+        ),
+        F.avg("days").cast("double").alias("avg_days"),
+    )
+
+
+CARRIER_COST_PER_DAY_SQL = VALID_SHIPMENTS + """
+SELECT shipper_name, ship_country, count(*) AS orders_shipped,
+       CAST(sum(freight) AS DECIMAL(38,4)) AS total_freight,
+       CAST(sum(days) AS BIGINT) AS total_days,
+       CASE WHEN sum(days) = 0 THEN NULL
+            ELSE CAST(sum(freight) AS DOUBLE) / CAST(sum(days) AS DOUBLE) END AS freight_per_day,
+       CAST(avg(days) AS DOUBLE) AS avg_days
+FROM v WHERE freight IS NOT NULL GROUP BY 1, 2
+"""

@@ -466,7 +466,17 @@ def discount_elasticity_by_category(details: DataFrame, products: DataFrame, cat
             F.log(F.col("quantity").cast("double")).alias("y"),
         )
     )
-    fit = used.groupBy("category_name").agg(
+    return _least_squares(used, "category_name", "slope")
+
+
+def _least_squares(points: DataFrame, key: str, slope_name: str) -> DataFrame:
+    """Per ``key``: line count and the least-squares fit y = intercept + slope x.
+
+    Built from mergeable moments (covariance, variances, means) in one grouped
+    aggregate, so a key holding many rows is combined map-side. The slope is
+    NULL when x does not vary; r_squared also when y does not.
+    """
+    fit = points.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.covar_pop("x", "y").alias("_sxy"),
         F.var_pop("x").alias("_sxx"),
@@ -480,9 +490,9 @@ def discount_elasticity_by_category(details: DataFrame, products: DataFrame, cat
         F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy")),
     )
     return fit.select(
-        "category_name",
+        key,
         "n_lines",
-        slope.alias("slope"),
+        slope.alias(slope_name),
         (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         r2.alias("r_squared"),
     )
@@ -501,6 +511,42 @@ FROM u GROUP BY 1
 """
 
 
+def product_price_elasticity(details: DataFrame) -> DataFrame:
+    """Per-product price elasticity: least-squares fit of ln(quantity) on ln(price).
+
+    The price is the one realised on the line, unit price x (1 - discount).
+    Uses lines with quantity > 0, unit price > 0 and 0 <= discount < 1. The
+    slope (``elasticity``) is the percentage change in units per percentage
+    change in price; it is NULL for products always sold at one price.
+    """
+    used = priced_lines(details).where(
+        (F.col("quantity") > 0)
+        & (F.col("unit_price") > 0)
+        & F.col("discount").isNotNull()
+        & (F.col("discount") >= 0)
+        & (F.col("discount") < 1)
+    ).select(
+        "product_id",
+        F.log((F.col("unit_price") * (F.lit(1) - F.col("discount"))).cast("double")).alias("x"),
+        F.log(F.col("quantity").cast("double")).alias("y"),
+    )
+    return _least_squares(used, "product_id", "elasticity")
+
+
+PRODUCT_PRICE_ELASTICITY_SQL = WITH_LINES + """,
+u AS (SELECT product_id, ln(CAST(unit_price * (1 - discount) AS DOUBLE)) AS x,
+             ln(CAST(quantity AS DOUBLE)) AS y
+      FROM lines
+      WHERE quantity > 0 AND unit_price > 0 AND discount IS NOT NULL
+        AND discount >= 0 AND discount < 1)
+SELECT product_id, count(*) AS n_lines,
+       CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS elasticity,
+       CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN regr_r2(y, x) END AS r_squared
+FROM u GROUP BY 1
+"""
+
+
 def top_products_by_units(details: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` best-selling products by units, ties broken by product id.
 
