@@ -31,12 +31,14 @@ def current_headers(headers: DataFrame) -> DataFrame:
 def distinct_lines(details: DataFrame) -> DataFrame:
     """One row per (``order_id``, ``line_no``); re-delivered copies collapse.
 
-    Separate lines holding the same product stay separate. Lines are hash
-    partitioned on ``order_id`` first: copies share an order, so the de-duplication
-    needs no further shuffle, and the same partitioning then serves the per-order
-    totals and the join with current headers (also partitioned on ``order_id``).
+    Separate lines holding the same product stay separate. The de-duplication
+    is an aggregate on both keys, so copies are collapsed within each task
+    before the shuffle: even a line delivered a huge number of times, or one
+    very large order, is spread over the (order_id, line_no) hash rather than
+    sent whole to one task. Per-order totals then shuffle only the narrow
+    (order_id, net) rows, again partially aggregated.
     """
-    return details.repartition("order_id").dropDuplicates(["order_id", "line_no"])
+    return details.dropDuplicates(["order_id", "line_no"])
 
 
 def priced_lines(details: DataFrame) -> DataFrame:
