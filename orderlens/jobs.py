@@ -377,6 +377,11 @@ def employee_order_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return employees.employee_order_profile(h, d)
 
 
+def rep_tenure_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    e, h, d = _read(spark, base_dir, "employees", "order_headers", "order_details")
+    return employees.rep_tenure_performance(e, h, d)
+
+
 def management_chain_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     e, h, d = _read(spark, base_dir, "employees", "order_headers", "order_details")
     return employees.management_chain_revenue(e, h, d)
@@ -414,6 +419,11 @@ def shipper_lead_time_percentiles_approx(spark: SparkSession, base_dir: str) ->
     return logistics.shipper_lead_time_percentiles_approx(h, s)
 
 
+def freight_estimate_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, s = _read(spark, base_dir, "order_headers", "shippers")
+    return logistics.freight_estimate_revisions(h, s)
+
+
 def carrier_cost_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     h, s = _read(spark, base_dir, "order_headers", "shippers")
     return logistics.carrier_cost_per_day(h, s)

@@ -236,3 +236,45 @@ teams AS (SELECT p.ancestor AS employee_id, count(*) AS team_size,
 SELECT o.employee_id, d.depth, t.team_size, o.own_revenue, t.team_revenue
 FROM own o JOIN teams t USING (employee_id) LEFT JOIN depths d ON d.member = o.employee_id
 """
+
+
+def rep_tenure_performance(employees: DataFrame, headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Orders, revenue and average order value per sales rep and tenure year.
+
+    tenure_year = whole years from the rep's hire date to the order date (0 in
+    the first year). Counts current orders with lines and a known rep placed on
+    or after the hire date, so ramp-up can be compared across reps.
+    """
+    hired = employees.select("employee_id", "hire_date")
+    o, h = F.col("order_date"), F.col("hire_date")
+    before_anniversary = (F.month(o) < F.month(h)) | (
+        (F.month(o) == F.month(h)) & (F.dayofmonth(o) < F.dayofmonth(h))
+    )
+    tenure = (F.year(o) - F.year(h) - F.when(before_anniversary, 1).otherwise(0)).cast("int")
+    return (
+        _rep_orders(headers, details)
+        .join(hired, "employee_id")
+        .where(o >= h)
+        .groupBy("employee_id", tenure.alias("tenure_year"))
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.sum("order_amount").cast(MONEY_SUM).alias("net_revenue"),
+            ratio(F.sum("order_amount"), F.count(F.lit(1))).alias("avg_order_value"),
+        )
+    )
+
+
+REP_TENURE_PERFORMANCE_SQL = WITH_JOINED + """,
+o AS (SELECT j.order_id, j.employee_id, j.order_date, e.hire_date, sum(j.net) AS amount
+      FROM joined j JOIN employees e ON j.employee_id = e.employee_id
+      WHERE j.order_date >= e.hire_date
+      GROUP BY 1, 2, 3, 4)
+SELECT employee_id,
+       CAST(year(order_date) - year(hire_date)
+            - CASE WHEN month(order_date) < month(hire_date)
+                     OR (month(order_date) = month(hire_date) AND day(order_date) < day(hire_date))
+                   THEN 1 ELSE 0 END AS INTEGER) AS tenure_year,
+       count(*) AS order_count, CAST(sum(amount) AS DECIMAL(38,8)) AS net_revenue,
+       CAST(sum(amount) AS DOUBLE) / count(*) AS avg_order_value
+FROM o GROUP BY 1, 2
+"""

@@ -170,3 +170,54 @@ SELECT shipper_name, ship_country, count(*) AS orders_shipped,
        CAST(avg(days) AS DOUBLE) AS avg_days
 FROM v WHERE freight IS NOT NULL GROUP BY 1, 2
 """
+
+
+def freight_estimate_revisions(headers: DataFrame, shippers: DataFrame) -> DataFrame:
+    """How much freight moves between an order's first and current extracted version.
+
+    Over orders extracted in at least two distinct versions whose first and
+    current freight are both recorded: per carrier of the current version
+    (NULL name for an unknown or missing carrier), the orders compared, those
+    whose freight changed, their share, and the mean and mean absolute change
+    (current minus first). One aggregate per order (partial, so repeated
+    deliveries of a version combine map-side), then one per carrier.
+    """
+    per_order = headers.groupBy("order_id").agg(
+        F.count_distinct("row_version").alias("_versions"),
+        F.min_by("freight", "row_version").alias("_first"),
+        F.max_by("freight", "row_version").alias("_current"),
+        F.max_by("ship_via", "row_version").alias("_via"),
+    ).where((F.col("_versions") >= 2) & F.col("_first").isNotNull() & F.col("_current").isNotNull())
+    carriers = shippers.select(F.col("shipper_id").alias("_via"), F.col("company_name").alias("shipper_name"))
+    change = (F.col("_current") - F.col("_first")).cast("double")
+    return (
+        per_order.join(carriers, "_via", "left")
+        .groupBy("shipper_name")
+        .agg(
+            F.count(F.lit(1)).alias("orders_compared"),
+            F.count_if(F.col("_current") != F.col("_first")).alias("orders_revised"),
+            (F.count_if(F.col("_current") != F.col("_first")) / F.count(F.lit(1))).cast("double").alias(
+                "revised_share"
+            ),
+            F.avg(change).alias("avg_revision"),
+            F.avg(F.abs(change)).alias("avg_abs_revision"),
+        )
+    )
+
+
+FREIGHT_ESTIMATE_REVISIONS_SQL = """
+WITH o AS (
+    SELECT order_id, count(DISTINCT row_version) AS versions,
+           arg_min_null(freight, row_version) AS first_freight,
+           arg_max_null(freight, row_version) AS current_freight,
+           arg_max_null(ship_via, row_version) AS via
+    FROM order_headers GROUP BY order_id),
+k AS (SELECT o.*, s.company_name AS shipper_name FROM o LEFT JOIN shippers s ON o.via = s.shipper_id
+      WHERE versions >= 2 AND first_freight IS NOT NULL AND current_freight IS NOT NULL)
+SELECT shipper_name, count(*) AS orders_compared,
+       count(*) FILTER (WHERE current_freight <> first_freight) AS orders_revised,
+       CAST(count(*) FILTER (WHERE current_freight <> first_freight) AS DOUBLE) / count(*) AS revised_share,
+       avg(CAST(current_freight - first_freight AS DOUBLE)) AS avg_revision,
+       avg(abs(CAST(current_freight - first_freight AS DOUBLE))) AS avg_abs_revision
+FROM k GROUP BY 1
+"""
