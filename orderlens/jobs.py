@@ -258,6 +258,11 @@ def foreign_ship_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return conformance.foreign_ship_orders(h, c)
 
 
+def customer_reactivation(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d = _read(spark, base_dir, "order_headers", "order_details")
+    return customers.customer_reactivation(h, d)
+
+
 def customer_ship_country_mismatch_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     h, c = _read(spark, base_dir, "order_headers", "customer_accounts")
     return conformance.customer_ship_country_mismatch_rate(h, c)

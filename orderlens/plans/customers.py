@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import day_gap, days_between, ratio
 from orderlens.operators import global_positions, with_tiles
-from orderlens.plans.sql_blocks import WITH_CURRENT, WITH_JOINED
-from orderlens.sources import current_headers, latest_order_date, orders_with_lines
+from orderlens.plans.sql_blocks import LINES, WITH_CURRENT, WITH_JOINED
+from orderlens.sources import current_headers, latest_order_date, order_totals, orders_with_lines
 
 MONEY_SUM = "decimal(38,8)"
 
@@ -338,21 +338,26 @@ SELECT ship_country, position, customer_id, net_revenue FROM r WHERE position <=
 """
 
 
-def customer_buying_sessions(headers: DataFrame, gap_days: int = 30) -> DataFrame:
-    """Split each customer's orders into episodes separated by more than ``gap_days``.
+def order_episodes(headers: DataFrame, gap_days: int) -> DataFrame:
+    """Number each customer's current orders by buying episode (1, 2, ...).
+
+    A new episode starts at a customer's first order and at every order placed
+    more than ``gap_days`` (exact duration) after the previous one; orders at
+    equal timestamps share an episode. Returns customer_id, order_id,
+    order_date and episode for non-null customers.
 
     To keep a customer with a very large history from landing in one task, the
     gap test runs per (customer, calendar day): within a day orders are never
     more than a day apart, and the previous order before a day is taken from a
     small per-(customer, day) summary whose window has at most one row per day
     of history. Episode numbers are likewise per-day counts plus a prefix over
-    days, and the final grouping is a partially aggregated ``groupBy``.
+    days.
     """
     gap = F.lit(gap_days * 86_400_000_000)
     orders = (
         current_headers(headers)
         .where(F.col("customer_id").isNotNull())
-        .select("customer_id", "order_date", F.to_date("order_date").alias("_day"))
+        .select("customer_id", "order_id", "order_date", F.to_date("order_date").alias("_day"))
     )
     days = orders.groupBy("customer_id", "_day").agg(
         F.min("order_date").alias("_first"), F.max("order_date").alias("_last")
@@ -369,7 +374,9 @@ def customer_buying_sessions(headers: DataFrame, gap_days: int = 30) -> DataFram
             | (F.timestamp_diff("MICROSECOND", previous, F.col("order_date")) > gap)
         ).cast("int"),
     )
-    # episode number = starts on earlier days + starts so far on this day
+    # episode number = starts on earlier days + starts so far on this day; the
+    # range frame takes in every order at the same timestamp, so tied orders
+    # get one number whichever of them carries the start
     day_starts = flagged.groupBy("customer_id", "_day").agg(F.sum("_starts").alias("_day_starts"))
     day_starts = day_starts.withColumn(
         "_starts_before",
@@ -377,15 +384,25 @@ def customer_buying_sessions(headers: DataFrame, gap_days: int = 30) -> DataFram
             F.sum("_day_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ),
     )
-    upto = within_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = flagged.join(
-        day_starts.select("customer_id", "_day", "_starts_before"), ["customer_id", "_day"]
-    ).withColumn("_episode", F.col("_starts_before") + F.sum("_starts").over(upto))
-    return numbered.groupBy("customer_id", "_episode").agg(
+    upto = within_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        flagged.join(day_starts.select("customer_id", "_day", "_starts_before"), ["customer_id", "_day"])
+        .withColumn("episode", (F.col("_starts_before") + F.sum("_starts").over(upto)).cast("int"))
+        .select("customer_id", "order_id", "order_date", "episode")
+    )
+
+
+def customer_buying_sessions(headers: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Split each customer's orders into episodes separated by more than ``gap_days``.
+
+    One row per episode with its first and last order date and order count;
+    the per-episode grouping is partially aggregated.
+    """
+    return order_episodes(headers, gap_days).groupBy("customer_id", "episode").agg(
         F.min("order_date").alias("session_start"),
         F.max("order_date").alias("session_end"),
         F.count(F.lit(1)).alias("order_count"),
-    ).drop("_episode")
+    ).drop("episode")
 
 
 CUSTOMER_BUYING_SESSIONS_SQL = WITH_CURRENT + """,
@@ -396,8 +413,52 @@ f AS (SELECT *, CASE WHEN prev IS NULL
                        OR date_diff('microsecond', prev, order_date) > 30 * 86400000000
                      THEN 1 ELSE 0 END AS starts FROM o),
 e AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY order_date
-                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM f)
+                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM f)
 SELECT customer_id, min(order_date) AS session_start, max(order_date) AS session_end,
        count(*) AS order_count
 FROM e GROUP BY customer_id, episode
 """
+
+
+def customer_reactivation(headers: DataFrame, details: DataFrame, gap_days: int = 90) -> DataFrame:
+    """Customers won back after a lapse, by month of their return.
+
+    A return is a buying episode other than a customer's first, episodes being
+    separated by more than ``gap_days`` without an order (exact duration).
+    Per calendar month of the returning episode's first order: customers who
+    returned, orders in their returning episodes, and the net revenue of
+    those orders (orders without lines add no revenue).
+    """
+    episodes = order_episodes(headers, gap_days).where(F.col("episode") > 1)
+    with_revenue = episodes.join(order_totals(details).select("order_id", "order_amount"), "order_id", "left")
+    returns = with_revenue.groupBy("customer_id", "episode").agg(
+        F.min("order_date").alias("_start"),
+        F.count(F.lit(1)).alias("_orders"),
+        F.sum("order_amount").alias("_revenue"),
+    )
+    return returns.groupBy(F.trunc("_start", "month").alias("return_month")).agg(
+        F.count(F.lit(1)).alias("reactivated_customers"),
+        F.sum("_orders").cast("bigint").alias("returning_orders"),
+        F.sum("_revenue").cast(MONEY_SUM).alias("returned_revenue"),
+    )
+
+
+CUSTOMER_REACTIVATION_SQL = WITH_CURRENT + """,
+""" + LINES + """,
+o AS (SELECT customer_id, order_id, order_date,
+             lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS prev
+      FROM current_headers WHERE customer_id IS NOT NULL),
+f AS (SELECT *, CASE WHEN prev IS NULL
+                       OR date_diff('microsecond', prev, order_date) > 90 * 86400000000
+                     THEN 1 ELSE 0 END AS starts FROM o),
+e AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY order_date
+                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM f),
+t AS (SELECT order_id, sum(net) AS amount FROM lines GROUP BY 1),
+r AS (SELECT e.customer_id, e.episode, min(e.order_date) AS start, count(*) AS orders,
+             sum(t.amount) AS revenue
+      FROM e LEFT JOIN t USING (order_id) WHERE e.episode > 1 GROUP BY 1, 2)
+SELECT CAST(date_trunc('month', start) AS DATE) AS return_month,
+       count(*) AS reactivated_customers, CAST(sum(orders) AS BIGINT) AS returning_orders,
+       CAST(sum(revenue) AS DECIMAL(38,8)) AS returned_revenue
+FROM r GROUP BY 1
+"""

@@ -1,7 +1,8 @@
-"""Hand-built rows with known answers for price elasticity, carrier cost per day
-and the ship-country mismatch rate. All rows are made up for the tests and
-include odd ones: copies, NULLs, zero quantities, out-of-range discounts,
-spelling variants of one country and an unknown carrier."""
+"""Hand-built rows with known answers for price elasticity, carrier cost per day,
+the ship-country mismatch rate, buying episodes and reactivation. All rows are
+made up for the tests and include odd ones: copies, NULLs, zero quantities,
+out-of-range discounts, spelling variants of one country, an unknown carrier
+and orders at one timestamp."""
 
 from __future__ import annotations
 
@@ -11,7 +12,7 @@ from decimal import Decimal
 
 import pytest
 
-from orderlens.plans import conformance, logistics, products
+from orderlens.plans import conformance, customers, logistics, products
 from orderlens.sources.schemas import SCHEMAS
 
 
@@ -100,3 +101,39 @@ def test_ship_country_mismatch_rate_compares_normal_forms(spark):
     assert set(got) == {"A", "C"}
     assert (got["A"]["compared_orders"], got["A"]["foreign_orders"], got["A"]["foreign_share"]) == (2, 1, 0.5)
     assert (got["C"]["compared_orders"], got["C"]["foreign_orders"], got["C"]["foreign_share"]) == (1, 0, 0.0)
+
+
+def test_orders_at_one_timestamp_share_an_episode(spark):
+    headers = spark.createDataFrame([
+        _header(1, "A", "2024-01-01T10:00:00", None, 1, "1", "DE"),
+        # two orders at the same instant after a long gap: both open the second episode
+        _header(2, "A", "2024-03-01T09:00:00", None, 1, "1", "DE"),
+        _header(3, "A", "2024-03-01T09:00:00", None, 1, "1", "DE"),
+        _header(4, "A", "2024-03-01T09:00:00", None, 1, "1", "DE"),
+        _header(5, "A", "2024-03-20T09:00:00", None, 1, "1", "DE"),
+    ], SCHEMAS["order_headers"])
+    got = sorted((r["session_start"].isoformat(), r["order_count"])
+                 for r in customers.customer_buying_sessions(headers).collect())
+    assert got == [("2024-01-01T10:00:00", 1), ("2024-03-01T09:00:00", 4)]
+
+
+def test_reactivation_counts_returning_episodes(spark):
+    headers = spark.createDataFrame([
+        _header(1, "A", "2024-01-01T10:00:00", None, 1, "1", "DE"),
+        _header(2, "A", "2024-06-01T10:00:00", None, 1, "1", "DE"),   # back after 152 days
+        _header(3, "A", "2024-06-15T10:00:00", None, 1, "1", "DE"),   # same returning episode
+        _header(4, "A", "2024-06-20T10:00:00", None, 1, "1", "DE"),   # no lines: no revenue
+        _header(5, "B", "2024-01-01T10:00:00", None, 1, "1", "DE"),   # one order only
+        _header(6, "C", "2024-01-01T10:00:00", None, 1, "1", "DE"),
+        _header(7, "C", "2024-03-31T09:59:59", None, 1, "1", "DE"),   # just under 90 days
+        _header(8, None, "2024-01-01T10:00:00", None, 1, "1", "DE"),  # no customer
+    ], SCHEMAS["order_headers"])
+    lines = _lines(spark, [
+        (1, 1, 1, "1", 1, "0"),
+        (2, 1, 1, "10", 1, "0"),
+        (2, 1, 1, "10", 1, "0"),  # a re-delivered copy
+        (3, 1, 1, "5", 1, "0"),
+        (7, 1, 1, "3", 1, "0"),
+    ])
+    got = [tuple(r) for r in customers.customer_reactivation(headers, lines).collect()]
+    assert got == [(dt.date(2024, 6, 1), 1, 3, Decimal("15"))]
