@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import day_gap, days_between, ratio
 from orderlens.operators import global_positions, with_tiles
 from orderlens.plans.sql_blocks import LINES, WITH_CURRENT, WITH_JOINED
+from orderlens.session import durable
 from orderlens.sources import current_headers, latest_order_date, order_totals, orders_with_lines
 
 MONEY_SUM = "decimal(38,8)"
@@ -354,7 +355,9 @@ def order_episodes(headers: DataFrame, gap_days: int) -> DataFrame:
     days.
     """
     gap = F.lit(gap_days * 86_400_000_000)
-    orders = (
+    # four branches below read these rows: materialise them once rather than
+    # re-running the newest-version shuffle over every header version each time
+    orders = durable(
         current_headers(headers)
         .where(F.col("customer_id").isNotNull())
         .select("customer_id", "order_id", "order_date", F.to_date("order_date").alias("_day"))
