@@ -330,6 +330,11 @@ def slow_moving_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return products.slow_moving_products(h, d, p)
 
 
+def reorder_lead_time_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d, p, s = _read(spark, base_dir, "order_headers", "order_details", "products", "shippers")
+    return products.reorder_lead_time_risk(h, d, p, s)
+
+
 def realized_price_vs_list(spark: SparkSession, base_dir: str) -> DataFrame:
     d, p = _read(spark, base_dir, "order_details", "products")
     return products.realized_price_vs_list(d, p)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import ratio
 from orderlens.operators import global_positions, value_ranks
 from orderlens.operators.baskets import basket_pair_counts, line_pair_counts
+from orderlens.plans import logistics
 from orderlens.plans.sql_blocks import WITH_JOINED, WITH_LINES
 from orderlens.sources import current_headers, latest_order_date, priced_lines
 
@@ -339,6 +340,61 @@ WHERE NOT p.discontinued AND p.units_in_stock IS NOT NULL
 """
 
 
+def reorder_lead_time_risk(
+    headers: DataFrame,
+    details: DataFrame,
+    products: DataFrame,
+    shippers: DataFrame,
+    window_days: int = 90,
+    lead_window_days: int = 365,
+) -> DataFrame:
+    """Active products whose stock would run out before a shipment could arrive.
+
+    Stock cover is as in :func:`stock_cover_days` (rate of sale over the last
+    ``window_days``). The lead time of a product is the mean shipping days of
+    valid shipments (known carrier, shipped on or after the order date) of
+    current orders holding it, placed in the last ``lead_window_days``; an
+    order counts once however many of its lines hold the product. Products
+    with cover below that lead time are listed, with the shipments measured.
+    """
+    as_of = latest_order_date(headers).select("as_of").scalar()
+    start = F.timestamp_add("MICROSECOND", F.lit(-lead_window_days * MICROS_PER_DAY), as_of)
+    shipped = (
+        logistics.valid_shipments(headers, shippers)
+        .where((F.col("order_date") > start) & (F.col("order_date") <= as_of))
+        .select("order_id", "days")
+    )
+    lead = (
+        priced_lines(details)
+        .select("order_id", "product_id")
+        .distinct()
+        .join(shipped, "order_id")
+        .groupBy("product_id")
+        .agg(F.avg("days").cast("double").alias("lead_time_days"), F.count(F.lit(1)).alias("shipments"))
+    )
+    return (
+        stock_cover_days(headers, details, products, window_days)
+        .join(lead, "product_id")
+        .where(F.col("cover_days") < F.col("lead_time_days"))
+        .select("product_id", "units_in_stock", "daily_rate", "cover_days", "lead_time_days", "shipments")
+    )
+
+
+REORDER_LEAD_TIME_RISK_SQL = "WITH c AS (" + STOCK_COVER_DAYS_SQL + """),
+l AS (""" + WITH_JOINED + """,
+      a AS (SELECT max(order_date) AS as_of FROM current_headers),
+      s AS (SELECT DISTINCT j.order_id, j.product_id,
+                   CAST(j.shipped_date AS DATE) - CAST(j.order_date AS DATE) AS days
+            FROM joined j JOIN shippers sh ON j.ship_via = sh.shipper_id, a
+            WHERE j.shipped_date IS NOT NULL AND j.shipped_date >= j.order_date
+              AND j.order_date > a.as_of - INTERVAL 365 DAY AND j.order_date <= a.as_of)
+      SELECT product_id, CAST(avg(days) AS DOUBLE) AS lead_time_days, count(*) AS shipments
+      FROM s GROUP BY 1)
+SELECT c.product_id, c.units_in_stock, c.daily_rate, c.cover_days, l.lead_time_days, l.shipments
+FROM c JOIN l USING (product_id) WHERE c.cover_days < l.lead_time_days
+"""
+
+
 def slow_moving_products(headers: DataFrame, details: DataFrame, products: DataFrame, window_days: int = 180) -> DataFrame:
     """Active, in-stock products with no line on a current order of the last 180 days."""
     recent = _recent_units(headers, details, window_days).select("product_id")
