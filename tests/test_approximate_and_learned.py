@@ -241,10 +241,10 @@ def test_recommendations_are_listed_and_beat_random_on_held_out_orders(spark, sf
         .collect()
     ):
         bought_later.setdefault(r["customer_id"], set()).add(r["product_id"])
-    judged = [c for c in per_customer if c in bought_later]
-    hits = sum(len({pid for _, pid in per_customer[c]} & bought_later[c]) for c in judged)
-    shown = sum(len(per_customer[c]) for c in judged)
-    random_rate = sum(len(bought_later[c] - discontinued) for c in judged) / (len(judged) * listed)
+    returning = [c for c in per_customer if c in bought_later]
+    hits = sum(len({pid for _, pid in per_customer[c]} & bought_later[c]) for c in returning)
+    shown = sum(len(per_customer[c]) for c in returning)
+    random_rate = sum(len(bought_later[c] - discontinued) for c in returning) / (len(returning) * listed)
     assert hits / shown > random_rate
 
 
