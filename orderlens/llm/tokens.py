@@ -27,6 +27,8 @@ from orderlens.llm.words import blocks, split_words
 
 #: Words that are encoded in one call, held apart by a special token.
 WORDS_A_CALL = 2000
+#: Words that a worker process remembers with their ids.
+WORDS_KNOWN = 500_000
 
 
 class BlockEncoder:
@@ -42,38 +44,33 @@ class BlockEncoder:
         special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.special = list(special)
         self.border, self.border_id = next(iter(special.items()), (None, -1))
+        self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word: many in one call, held apart by a special token."""
+        if self.border is None or any(token in word for token in self.special for word in words):
+            return [self._encode(word).tobytes() for word in words]
+        ids = self._encode(self.border.join(words))
+        ends = [*(4 * np.flatnonzero(ids == self.border_id)).tolist(), 4 * len(ids)]
+        whole = ids.tobytes()
+        return [whole[start:end] for start, end in zip([0, *(e + 4 for e in ends[:-1])], ends)]
 
     def encode_words(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids): word ``i`` has ids[offsets[i]:offsets[i + 1]]."""
         words = vocabulary.to_pylist()
-        if self.border is None:
-            alone, joined = np.arange(len(words)), []
-        else:
-            marked = np.zeros(len(words), bool)
-            for token in self.special:
-                marked |= pc.match_substring(vocabulary, token).to_numpy(zero_copy_only=False)
-            alone, joined = np.flatnonzero(marked), np.flatnonzero(~marked)
-        sizes = np.zeros(len(words), np.int64)
-        parts: list[np.ndarray] = []
-        for start in range(0, len(joined), WORDS_A_CALL):
-            chosen = joined[start:start + WORDS_A_CALL]
-            ids = self._encode([self.border.join(words[i] for i in chosen)])[0]
-            borders = np.flatnonzero(ids == self.border_id)
-            sizes[chosen] = np.diff(np.concatenate([[-1], borders, [len(ids)]])) - 1
-            parts.append(np.delete(ids, borders))
-        for i in alone:
-            ids = self._encode([words[i]])[0]
-            sizes[i] = len(ids)
-            parts.append(ids)
-        order = np.concatenate([joined, alone]).astype(np.int64)
-        found = np.concatenate([np.zeros(0, np.uint32), *parts])
-        begins = np.zeros(len(words), np.int64)
-        begins[order] = np.cumsum(sizes[order]) - sizes[order]
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        return offsets, found[spread(begins, sizes)]
+        found = [self.known.get(word) for word in words]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for start in range(0, len(new), WORDS_A_CALL):
+            chosen = new[start:start + WORDS_A_CALL]
+            for i, ids in zip(chosen, self._encode_words([words[i] for i in chosen])):
+                found[i] = ids
+                if len(self.known) < WORDS_KNOWN:
+                    self.known[words[i]] = ids
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.concatenate([[0], np.cumsum(sizes)]), np.frombuffer(b"".join(found), np.uint32)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids): text ``i`` has ids[offsets[i]:offsets[i + 1]]."""
