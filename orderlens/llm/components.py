@@ -17,9 +17,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     reduced to their minimum, so a node with very many links is no hot spot.
     Self-links, repeated links and links with a null end add nothing.
     """
-    links = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where(
-        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))
-    )
+    ends = links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+    links = stored(ends.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "links")
     state = None
     while True:
         links = stored(_smaller_to_least(_larger_to_least(links)), "component_links")

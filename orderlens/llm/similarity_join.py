@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.components import connected_components
 from orderlens.llm.frequencies import levels_of, shingle_levels
 from orderlens.llm.storage import stored
-from orderlens.llm.words import LOWER_ASCII, Words, blocks, by_key, mixed, shingles, split_words
+from orderlens.llm.words import LOWER_ASCII, Words, blocks, by_key, mixed, shingles, split_words, whole_keys
 
 GROUP = 32
 #: Documents with one key that compare bitmaps; beyond, all are neighbours.
@@ -73,6 +73,11 @@ def neighbours(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndar
     component = np.arange(len(sizes))
     if len(sizes) > MOST_COMPARED:
         return np.zeros(len(sizes), np.int64)
+    if len(sizes) == 2:
+        width = min(len(b) for b in bitmaps) // 8
+        both = [np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width)) for b in bitmaps]
+        apart, total = int(np.bitwise_count(both[0] ^ both[1]).sum()), int(sizes.sum())
+        return np.array([0, 0 if 100 * (total - apart) >= percent * (total + apart) else 1])
     widths = np.array([len(b) for b in bitmaps])
     for width in np.unique(widths):
         rows = np.flatnonzero((widths == width) | (widths == 2 * width))
@@ -184,16 +189,25 @@ def similar_documents(
     maps = sets.groupBy("node").agg(F.max("n_shingles").alias("size"), F.max("bitmap").alias("bitmap"))
 
     def pairs_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in by_key(batches, "key"):
-            nodes, at = np.unique(group.column("node").to_numpy(), return_index=True)
-            maps = group.column("bitmap").take(pa.array(at)).to_pylist()
-            leads = neighbours(group.column("size").to_numpy()[at], maps, percent)
-            moved = np.flatnonzero(leads != np.arange(len(nodes)))
-            yield pa.record_batch({"a": nodes[moved], "b": nodes[leads[moved]]})
+        for table in whole_keys(batches, "key"):
+            key, size = table.column("key").to_numpy(), table.column("size").to_numpy()
+            # most documents share a key by chance, with none of a like size
+            pair = (key[1:] == key[:-1]) & (100 * size[:-1] >= percent * size[1:])
+            some = np.flatnonzero(np.append(pair, False) | np.insert(pair, 0, False))
+            key, size, node = key[some], size[some], table.column("node").to_numpy()[some]
+            maps = table.column("bitmap").take(pa.array(some)).to_pylist()
+            borders = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)]
+            found = [np.zeros((2, 0), np.int64)]
+            for start, end in zip(borders[:-1], borders[1:]):
+                leads = neighbours(size[start:end], maps[start:end], percent)
+                moved = np.flatnonzero(leads != np.arange(end - start))
+                found.append(np.stack([node[start + moved], node[start + leads[moved]]]))
+            a, b = np.concatenate(found, axis=1)
+            yield pa.record_batch({"a": a, "b": b})
 
     met = meetings.join(leaders.drop("leader"), "key").distinct().join(maps, "node")
-    pairs = met.repartition("key").sortWithinPartitions("key").mapInArrow(pairs_of, "a long, b long")
-    near = connected_components(pairs.distinct())
+    pairs = met.repartition("key").sortWithinPartitions("key", "size").mapInArrow(pairs_of, "a long, b long")
+    near = connected_components(pairs)
 
     members = (
         sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))

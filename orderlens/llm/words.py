@@ -91,21 +91,30 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = B
             yield batch.slice(start)
 
 
-def by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Runs of rows that are equal in ``key``, from sorted batches."""
+def whole_keys(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The batches, sorted by ``key``, regrouped so that no key is in two tables."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
+        if not batch.num_rows:
+            continue
         keys = batch.column(key).to_numpy()
-        borders = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for start, end in zip(borders[:-1], borders[1:]):
-            if start == end:
-                continue
-            if held and held[-1].column(key)[0].as_py() != keys[start]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or (held and held[-1].column(key)[0].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks()
+            held = []
+        held.append(batch.slice(last))
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each key, from batches sorted by it."""
+    for table in whole_keys(batches, key):
+        keys = table.column(key).to_numpy()
+        borders = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        for start, end in zip([0, *borders.tolist()], [*borders.tolist(), len(keys)]):
+            if end > start:
+                yield table.slice(start, end - start)
 
 
 def split_words(column: pa.Array, table: bytes = KEEP_CASE) -> Words:
