@@ -21,6 +21,9 @@ KEPT_BITS = 8
 #: Bins tried for an empty one before it ranks all that are filled.
 PROBES = 8
 
+#: Sampled keys for each range of neighbouring rows.
+RANGE_SAMPLE = 50
+
 _VALUE_BITS = 64 - BIN_BITS
 _EMPTY = (1 << _VALUE_BITS) - 1
 
@@ -87,17 +90,15 @@ def with_next(rows: DataFrame, key: str, ranges: int = 200) -> DataFrame:
     the range before, so no window spans more than one range. Nulls come first.
     Rows with equal keys follow one another in no stated order.
     """
-    part = F.spark_partition_id()
-    heads = sorted(
-        r[0] for r in rows.select(key).where(F.col(key).isNotNull()).repartitionByRange(ranges, key)
-        .groupBy(part).agg(F.min(key)).collect()  # one for each range
-    )
+    # a sample picks the borders; any keys of the table would do
+    sample = rows.select(key).where(F.col(key).isNotNull()).orderBy(F.xxhash64(key)).limit(ranges * RANGE_SAMPLE)
+    heads = sorted({r[0] for r in sample.collect()})[RANGE_SAMPLE::RANGE_SAMPLE]
     first = rows.select(key).orderBy(F.col(key).asc_nulls_first()).limit(1).collect()
-    bounds = F.array(*map(F.lit, heads[1:])) if heads[1:] else F.array().cast(f"array<{rows.schema[key].dataType.simpleString()}>")
+    bounds = F.array(*map(F.lit, heads)).cast(f"array<{rows.schema[key].dataType.simpleString()}>")
     own = F.size(F.filter(bounds, lambda b: b <= F.col(key)))
     place = lambda at, order: F.struct(at.cast("int").alias("at"), F.lit(order).alias("order"))
-    leads = F.when(F.col(key).isin(heads[1:]), place(own - 1, 1)) if heads[1:] else F.lit(None).cast("struct<at:int,order:int>")
-    closes = F.when(F.col(key).eqNullSafe(F.lit(first[0][0] if first else None)), place(F.lit(max(0, len(heads) - 1)), 2))
+    leads = F.when(F.coalesce(F.array_contains(bounds, F.col(key)), F.lit(False)), place(own - 1, 1))
+    closes = F.when(F.col(key).eqNullSafe(F.lit(first[0][0] if first else None)), place(F.lit(len(heads)), 2))
     window = Window.partitionBy("_place.at").orderBy("_place.order", F.col(key).asc_nulls_first())
     return (
         rows.withColumn("_place", F.explode(F.array_compact(F.array(place(own, 0), leads, closes))))
