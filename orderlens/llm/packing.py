@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.tokens import block_encoder, read_definition, slices
-from orderlens.llm.words import blocks
+from orderlens.llm.tokens import TOKEN_BLOCK_BYTES, block_encoder, read_definition, slices
+from orderlens.llm.words import blocks, by_key
 
 SEQUENCE = 2048
 #: Documents in a group, on average.
@@ -116,7 +116,7 @@ def pack_documents(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = block_encoder(definition.value)
         width = np.dtype("<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        for block in blocks(batches):
+        for block in blocks(batches, limit=TOKEN_BLOCK_BYTES):
             offsets, ids = encoder.encode(block.column("text"))
             ids = np.insert(ids, offsets[1:], end_id)
             yield pa.record_batch({
@@ -125,6 +125,10 @@ def pack_documents(
                 "ids": slices(offsets + np.arange(len(offsets)), ids.astype(width)),
             })
 
+    def place_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in by_key(batches, "bucket"):
+            yield from place(group).to_batches()
+
     def place(group: pa.Table) -> pa.Table:
         bucket = group.column("bucket")[0].as_py()
         ids = [
@@ -147,9 +151,9 @@ def pack_documents(
     return (
         chosen.withColumn("bucket", bucket)
         .mapInArrow(encode, f"doc_id {id_type}, bucket long, width int, ids binary")
-        .groupBy("bucket")
-        .applyInArrow(
-            place,
+        .repartition("bucket").sortWithinPartitions("bucket")
+        .mapInArrow(
+            place_all,
             f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
         )
     )
