@@ -5,6 +5,9 @@ is encoded once, and the ids are joined back to the texts by word position, so
 the cost follows the vocabulary of a text and not its length. Decoding joins
 every id with its piece.
 
+Distinct words are themselves made of fewer distinct parts if the tokenizer
+ignores case or never joins letters with punctuation; it is asked for both.
+
 This needs a tokenizer that never carries anything over white space: one whose
 pre-tokenizer drops it. Its JSON definition is read where the job is started
 and sent to the tasks, which need no file of their own.
@@ -23,12 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import blocks, split_words
+from orderlens.llm.words import LOWER_ASCII, blocks, split_words, text_array, translated
 
 #: Words that are encoded in one call, held apart by a special token.
 WORDS_A_CALL = 2000
 #: Words that a worker process remembers with their ids.
-WORDS_KNOWN = 500_000
+WORDS_KNOWN = 300_000
+#: Bytes of text or ids handled at once: a token takes more room than its text.
+TOKEN_BLOCK_BYTES = 6 << 20
 
 
 class BlockEncoder:
@@ -45,6 +50,9 @@ class BlockEncoder:
         self.special = list(special)
         self.border, self.border_id = next(iter(special.items()), (None, -1))
         self.known: dict[str, bytes] = {}
+        ids = lambda text: self._encode(text).tolist()
+        self.ignores_case = ids("Ab") == ids("ab")
+        self.parts_punctuation = all(ids(a + b) == ids(a) + ids(b) for a in ("ab", "b1") for b in (",", "...", "*$"))
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
@@ -60,6 +68,19 @@ class BlockEncoder:
 
     def encode_words(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids): word ``i`` has ids[offsets[i]:offsets[i + 1]]."""
+        # a special token may stand in a word with "<", which stays as it is
+        plain = pc.invert(pc.match_substring(vocabulary, "<"))
+        simple = vocabulary
+        if self.ignores_case:
+            simple = translated(text_array(simple), LOWER_ASCII)
+        if self.parts_punctuation:
+            simple = pc.replace_substring_regex(simple, r"([A-Za-z0-9])([!-&(-/:-@\[-`{-~])", r"\1 \2")
+        parts = split_words(pc.if_else(plain, simple, vocabulary))
+        offsets, ids = self._encode_parts(parts.vocabulary)
+        sizes = np.diff(offsets)[parts.codes]
+        return np.concatenate([[0], np.cumsum(sizes)])[parts.offsets], ids[spread(offsets[parts.codes], sizes)]
+
+    def _encode_parts(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = vocabulary.to_pylist()
         found = [self.known.get(word) for word in words]
         new = [i for i, ids in enumerate(found) if ids is None]
@@ -117,7 +138,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, doc_id: str = "d
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = block_encoder(definition.value)
-        for block in blocks(batches):
+        for block in blocks(batches, limit=TOKEN_BLOCK_BYTES):
             offsets, ids = encoder.encode(block.column("text"))
             yield pa.record_batch({"doc_id": block.column("doc_id"), "ids": slices(offsets, ids.astype("<u4"))})
 
@@ -138,7 +159,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         pieces = pa.array(
             [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))], pa.string()
         )
-        for block in blocks(batches, "ids"):
+        for block in blocks(batches, "ids", TOKEN_BLOCK_BYTES):
             ids = pc.fill_null(block.column("ids"), b"").to_pylist()
             offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
             found = pieces.take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
