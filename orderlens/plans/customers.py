@@ -7,7 +7,9 @@ then per customer, so the customer shuffle carries one row per order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import day_gap, days_between, ratio
@@ -55,7 +57,16 @@ Segments, first match wins:
 """
 
 
-def rfm_segments(headers: DataFrame, details: DataFrame, recent_is_best: bool = False) -> DataFrame:
+def _day_of_report(headers: DataFrame, as_of: datetime | None) -> Column:
+    """``as_of``, or the latest order date of all current headers."""
+    if as_of is None:
+        return latest_order_date(headers).select("as_of").scalar()
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def rfm_segments(
+    headers: DataFrame, details: DataFrame, recent_is_best: bool = False, as_of: datetime | None = None
+) -> DataFrame:
     """RFM quartile scores and a marketing segment per customer with joined lines.
 
     recency_days counts calendar days from the customer's latest order with
@@ -64,9 +75,10 @@ def rfm_segments(headers: DataFrame, details: DataFrame, recent_is_best: bool =
     ties; by default recency is sorted ascending too, so the most recent buyers
     score 1. ``recent_is_best`` sorts recency descending so they score 4.
     Tiles are computed with distributed positions, not a single-partition window.
+    With ``as_of``, the report is that of an earlier day: later orders are ignored.
     """
-    as_of = latest_order_date(headers).select("as_of").scalar()
-    metrics = orders_with_lines(headers, details).groupBy("customer_id").agg(
+    as_of = _day_of_report(headers, as_of)
+    metrics = orders_with_lines(headers, details).where(F.col("order_date") <= as_of).groupBy("customer_id").agg(
         F.max("order_date").alias("_last_order"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("order_amount").cast(MONEY_SUM).alias("monetary_value"),
@@ -134,12 +146,13 @@ RFM_SEGMENTS_SQL = _rfm_sql("ASC")
 RFM_SEGMENTS_RECENT_FIRST_SQL = _rfm_sql("DESC")
 
 
-def inactive_customers(headers: DataFrame, days: int = 90) -> DataFrame:
+def inactive_customers(headers: DataFrame, days: int = 90, as_of: datetime | None = None) -> DataFrame:
     """Churn alert: customers whose last order is more than ``days`` calendar days
-    before the latest order date; longest idle first. Orders without lines count.
+    before the latest order date, or before ``as_of``, with later orders ignored;
+    longest idle first. Orders without lines count.
     """
-    as_of = latest_order_date(headers).select("as_of").scalar()
-    last = current_headers(headers).groupBy("customer_id").agg(
+    as_of = _day_of_report(headers, as_of)
+    last = current_headers(headers).where(F.col("order_date") <= as_of).groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date")
     )
     return (

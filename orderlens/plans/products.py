@@ -13,6 +13,7 @@ from orderlens.operators import global_positions, value_ranks
 from orderlens.operators.baskets import basket_pair_counts, line_pair_counts
 from orderlens.plans import logistics
 from orderlens.plans.sql_blocks import WITH_JOINED, WITH_LINES
+from orderlens.session import durable
 from orderlens.sources import current_headers, latest_order_date, priced_lines
 
 MONEY_SUM = "decimal(38,8)"
@@ -242,7 +243,8 @@ FROM w
 
 def product_pair_association(details: DataFrame, min_orders: int = 5) -> DataFrame:
     """Association rules for product pairs bought together in at least ``min_orders`` baskets."""
-    lines = priced_lines(details)
+    # a re-delivered line adds no product to its basket
+    lines = details.select("order_id", "product_id")
     n_baskets = lines.select("order_id").distinct().select("order_id").agg(
         F.count(F.lit(1)).alias("n")
     ).select("n").scalar()
@@ -255,7 +257,7 @@ def product_pair_association(details: DataFrame, min_orders: int = 5) -> DataFra
         (F.col("n_ab") / n).alias("support"),
         (F.col("n_ab") / F.col("n_a")).alias("confidence_ab"),
         (F.col("n_ab") / F.col("n_b")).alias("confidence_ba"),
-        (F.col("n_ab") * n / (F.col("n_a") * F.col("n_b"))).alias("lift"),
+        (F.col("n_ab") * n / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
     )
 
 
@@ -279,8 +281,8 @@ def frequent_product_sets(details: DataFrame, min_fraction: float = 0.001, min_c
     Uses Spark's parallel FP-growth over baskets of distinct products. A basket
     is bounded by the product catalogue, never by the order volume.
     """
-    lines = priced_lines(details)
-    baskets = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
+    lines = details.select("order_id", "product_id")
+    baskets = durable(lines.groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
     n = baskets.count()
     threshold = max(min_count, math.ceil(min_fraction * n)) if n else min_count
     if n == 0:
@@ -305,8 +307,7 @@ def _recent_units(headers: DataFrame, details: DataFrame, window_days: int) -> D
         (F.col("order_date") > start) & (F.col("order_date") <= as_of)
     ).select("order_id")
     return (
-        priced_lines(details)
-        .join(recent, "order_id")
+        priced_lines(details.join(recent, "order_id", "left_semi"))
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("_units"), F.count(F.lit(1)).alias("_recent_lines"))
     )
@@ -365,10 +366,9 @@ def reorder_lead_time_risk(
         .select("order_id", "days")
     )
     lead = (
-        priced_lines(details)
-        .select("order_id", "product_id")
-        .distinct()
+        details.select("order_id", "product_id")
         .join(shipped, "order_id")
+        .distinct()
         .groupBy("product_id")
         .agg(F.avg("days").cast("double").alias("lead_time_days"), F.count(F.lit(1)).alias("shipments"))
     )
@@ -397,17 +397,18 @@ FROM c JOIN l USING (product_id) WHERE c.cover_days < l.lead_time_days
 
 def slow_moving_products(headers: DataFrame, details: DataFrame, products: DataFrame, window_days: int = 180) -> DataFrame:
     """Active, in-stock products with no line on a current order of the last 180 days."""
-    recent = _recent_units(headers, details, window_days).select("product_id")
+    as_of = latest_order_date(headers).select("as_of").scalar()
+    start = F.timestamp_add("MICROSECOND", F.lit(-window_days * MICROS_PER_DAY), as_of)
     last_sold = (
-        priced_lines(details)
+        details.select("order_id", "product_id")
         .join(current_headers(headers).select("order_id", "order_date"), "order_id")
         .groupBy("product_id")
         .agg(F.max("order_date").alias("last_order_date"))
     )
     return (
         products.where(~F.col("discontinued") & (F.col("units_in_stock") > 0))
-        .join(recent, "product_id", "left_anti")
         .join(last_sold, "product_id", "left")
+        .where(F.col("last_order_date").isNull() | (F.col("last_order_date") <= start))
         .select("product_id", "product_name", "units_in_stock", "last_order_date")
     )
 

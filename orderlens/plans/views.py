@@ -17,13 +17,14 @@ def publish_views(spark: SparkSession, results: dict[str, DataFrame], root: str)
     Every result is first written whole to its own new folder under ``root``;
     only then is the view name switched to it, so a reader sees the previous
     output or the new one, never a half-written one, and a re-run replaces
-    rather than appends. Returns one row per view with its row count.
+    rather than appends. The views stand in the catalog, where every session
+    finds them. Returns one row per view with its row count.
     """
     counts = []
     for name, df in results.items():
         path = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        spark.read.schema(df.schema).parquet(path).createOrReplaceTempView(name)
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
         counts.append(spark.table(name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]
     for c in counts[1:]:

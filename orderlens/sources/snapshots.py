@@ -66,15 +66,17 @@ class SnapshotTable:
             raise RuntimeError(f"could not commit snapshot {target}")
         return number
 
-    def upsert(self, changes: DataFrame, keys: list[str]) -> int:
+    def upsert(self, changes: DataFrame, keys: list[str], touched: DataFrame | None = None) -> int:
         """Replace the rows of the keys present in ``changes``; insert new keys.
 
-        Applying the same changes twice gives the same table.
+        With ``touched`` (a frame of keys), the rows of all those keys go, also
+        of those that ``changes`` does not bring back. Applying the same changes
+        twice gives the same table.
         """
         current = self.latest()
         if current is None:
             return self.commit(changes)
-        kept = current.join(changes.select(*keys).distinct(), keys, "left_anti")
+        kept = current.join((changes if touched is None else touched).select(*keys).distinct(), keys, "left_anti")
         return self.commit(kept.unionByName(changes.select(*current.columns)))
 
     def merge_newest(self, changes: DataFrame, key: str, version: str) -> int:

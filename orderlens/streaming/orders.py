@@ -83,15 +83,18 @@ def alert_new_customers(
     """Start a query keeping one first-order alert per customer, corrected when needed.
 
     Each batch first updates the current orders, then recomputes the first
-    order of only the customers the batch touched and upserts their alerts. A
-    late row revealing an earlier order replaces that customer's alert.
+    order of only the customers the batch touched: those it names and those who
+    held one of its orders before. A late row revealing an earlier order
+    replaces a customer's alert, and an order moved to another customer takes
+    its alert along.
     """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        before = orders.read().join(batch.select("order_id").distinct(), "order_id", "left_semi")
+        touched = batch.select("customer_id").unionByName(before.select("customer_id")).dropna().distinct()
         orders.merge_newest(batch.select(*HEADER_COLUMNS), "order_id", "row_version")
-        touched = batch.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
         current = orders.read().join(touched, "customer_id", "left_semi")
-        alerts.upsert(first_orders(current), ["customer_id"])
+        alerts.upsert(first_orders(current), ["customer_id"], touched)
 
     return (
         headers_stream.writeStream.foreachBatch(on_batch)
