@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text handled at once; a longer document is a block of its own.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 KEEP_CASE = bytes(range(256))
