@@ -24,8 +24,7 @@ from orderlens.plans import (
 )
 from orderlens.session import new_output_path, shared_folder
 from orderlens.sources import load_tables, read_table
-from orderlens.sources.schemas import ORDER_HEADERS
-from orderlens.sources.snapshots import SnapshotTable
+from orderlens.sources.batch_table import BatchTable
 from orderlens.sources.streams import read_stream
 from orderlens.streaming import orders, revenue
 
@@ -459,66 +458,60 @@ def publish_kpi_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- streaming -------------------------------------------------------------
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = new_output_path(spark, name)
-    return f"{root}/table", f"{root}/checkpoint"
+# Each job runs until it has read all files there are. With ``state_dir`` it keeps
+# its table and its progress there, and the next run goes on where it stopped.
+# Without it, every run starts afresh in a folder of its own.
 
-
-def stream_order_headers_current(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_order_headers_current(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streams the header extract into a current orders table and returns the table."""
-    table_path, checkpoint = _stream_paths(spark, "stream_current_orders")
-    table = SnapshotTable(spark, table_path, ORDER_HEADERS)
-    orders.keep_current_orders(read_stream(spark, base_dir, "order_headers"), table, checkpoint).awaitTermination()
+    root = state_dir or new_output_path(spark, "stream_current_orders")
+    table = ingest.current_orders_table(spark, f"{root}/orders")
+    stream = read_stream(spark, base_dir, "order_headers")
+    orders.keep_current_orders(stream, table, f"{root}/checkpoint").awaitTermination()
     return table.read()
 
 
-def stream_hourly_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_hourly_order_counts(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streams headers into current orders, then counts distinct orders per hour."""
-    return orders.hourly_order_counts(stream_order_headers_current(spark, base_dir))
+    return orders.hourly_order_counts(stream_order_headers_current(spark, base_dir, state_dir))
 
 
-def stream_new_customer_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_new_customer_alerts(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streams headers and keeps one corrected first-order alert per customer."""
-    root = new_output_path(spark, "stream_new_customer_alerts")
-    current = SnapshotTable(spark, f"{root}/orders", ORDER_HEADERS)
-    alerts = SnapshotTable(spark, f"{root}/alerts", orders.FIRST_ORDER_SCHEMA)
+    root = state_dir or new_output_path(spark, "stream_new_customer_alerts")
+    current = ingest.current_orders_table(spark, f"{root}/orders")
+    alerts = BatchTable(spark, f"{root}/alerts", orders.FIRST_ORDER_SCHEMA, ["customer_id"])
     stream = read_stream(spark, base_dir, "order_headers")
     orders.alert_new_customers(stream, current, alerts, f"{root}/checkpoint").awaitTermination()
     return alerts.read()
 
 
-def stream_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streams lines into a monthly revenue table and returns it."""
-    table_path, checkpoint = _stream_paths(spark, "stream_monthly_revenue")
-    (h,) = _read(spark, base_dir, "order_headers")
-    table = SnapshotTable(spark, table_path, "order_year int, order_month int, net_revenue decimal(38,8)")
-    updates = revenue.monthly_revenue_updates(read_stream(spark, base_dir, "order_details"), h)
-    revenue.run_into_table(updates, table, ["order_year", "order_month"], checkpoint).awaitTermination()
-    return table.read()
+def stream_monthly_revenue(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Streams lines into revenue per order and returns the monthly revenue."""
+    root = state_dir or new_output_path(spark, "stream_monthly_revenue")
+    totals = BatchTable(spark, f"{root}/order_revenue", revenue.ORDER_REVENUE_SCHEMA, ["order_id"])
+    updates = revenue.order_revenue_updates(read_stream(spark, base_dir, "order_details"))
+    revenue.run_into_table(updates, totals, f"{root}/checkpoint").awaitTermination()
+    return revenue.monthly_revenue_of(totals.read(), read_table(spark, base_dir, "order_headers"))
 
 
-def stream_product_units_sliding_week(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streams lines into units per product per sliding 7-day window and returns them."""
-    table_path, checkpoint = _stream_paths(spark, "stream_product_units_sliding_week")
-    (h,) = _read(spark, base_dir, "order_headers")
-    table = SnapshotTable(
-        spark,
-        table_path,
-        "window_start timestamp_ntz, window_end timestamp_ntz, product_id bigint, units bigint",
-    )
-    updates = revenue.product_units_sliding_week_updates(read_stream(spark, base_dir, "order_details"), h)
-    revenue.run_into_table(updates, table, ["window_start", "product_id"], checkpoint).awaitTermination()
-    return table.read()
+def stream_product_units_sliding_week(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Streams lines into units per order and returns them per product and sliding 7-day window."""
+    root = state_dir or new_output_path(spark, "stream_product_units_sliding_week")
+    totals = BatchTable(spark, f"{root}/order_units", revenue.ORDER_UNITS_SCHEMA, ["order_id", "product_id"])
+    updates = revenue.order_units_updates(read_stream(spark, base_dir, "order_details"))
+    revenue.run_into_table(updates, totals, f"{root}/checkpoint").awaitTermination()
+    return revenue.sliding_week_units_of(totals.read(), read_table(spark, base_dir, "order_headers"))
 
 
-def stream_daily_revenue_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_daily_revenue_watermarked(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streams lines into daily revenue closed by a two-day lateness watermark."""
-    table_path, checkpoint = _stream_paths(spark, "stream_daily_revenue_watermarked")
-    (h,) = _read(spark, base_dir, "order_headers")
-    table = SnapshotTable(spark, table_path, "order_day date, net_revenue decimal(38,8)")
-    updates = revenue.daily_revenue_watermarked(read_stream(spark, base_dir, "order_details"), h)
-    revenue.run_into_table(updates, table, ["order_day"], checkpoint, output_mode="append").awaitTermination()
-    return table.read()
+    root = state_dir or new_output_path(spark, "stream_daily_revenue_watermarked")
+    days = BatchTable(spark, f"{root}/days", revenue.DAILY_REVENUE_SCHEMA, ["order_day"])
+    headers = read_table(spark, base_dir, "order_headers")
+    updates = revenue.daily_revenue_watermarked(read_stream(spark, base_dir, "order_details"), headers)
+    revenue.run_into_table(updates, days, f"{root}/checkpoint", output_mode="append").awaitTermination()
+    return days.read()
 
 
 # --- learned models --------------------------------------------------------

@@ -4,18 +4,18 @@
 collapses re-delivered lines and flags invalid ones (never dropping them);
 ``version_history`` gives each header version its validity interval. The
 batch merge keeps a current-orders table up to date from successive change
-batches, committing each merged snapshot atomically.
+batches, committing each atomically.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.plans.quality import LINE_COLUMNS, checked_lines
 from orderlens.plans.sql_blocks import WITH_CURRENT, WITH_LINES
 from orderlens.sources import current_headers
-from orderlens.sources.snapshots import SnapshotTable
+from orderlens.sources.batch_table import BatchTable
 from orderlens.sources.schemas import ORDER_HEADERS
 
 HEADER_COLUMNS = [f.name for f in ORDER_HEADERS.fields]
@@ -90,12 +90,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def merge_header_batch(table: SnapshotTable, batch: DataFrame) -> DataFrame:
-    """Merge one batch of header rows into the current-orders snapshot table.
+def current_orders_table(spark: SparkSession, root: str) -> BatchTable:
+    """The table of current orders kept under ``root``."""
+    return BatchTable(spark, root, ORDER_HEADERS, ["order_id"])
+
+
+def merge_header_batch(table: BatchTable, batch: DataFrame) -> None:
+    """Merge one batch of header rows into the table of current orders.
 
     A row replaces its order's row when its row_version is higher, is inserted
-    when the order is absent, and changes nothing otherwise, so repeated rows
-    and a re-run batch leave the result unchanged. Returns the committed table.
+    when the order is absent, and changes nothing otherwise, so repeated rows,
+    a re-run batch and another order of batches leave the result unchanged.
     """
-    table.merge_newest(batch.select(*HEADER_COLUMNS), "order_id", "row_version")
-    return table.latest()
+    table.append(batch, F.col("row_version"))

@@ -1,10 +1,10 @@
 """Streaming jobs over the order header extract.
 
 The header extract is read as a stream of change rows. Every micro-batch is
-merged into a current-orders snapshot table keeping the highest row_version
-per order, so restarts, replays and late rows all converge on the same table:
-the merge is idempotent and does not depend on arrival order, and the stream's
-checkpoint records which files were consumed. Nothing is dropped for lateness.
+added to a table that keeps the highest row_version per order, so restarts,
+replays and late rows all converge on the same table: the merge does not depend
+on arrival order, and the stream's checkpoint records which files were consumed.
+Nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -13,19 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens.plans.ingest import merge_header_batch
 from orderlens.plans.sql_blocks import WITH_CURRENT
-from orderlens.sources.schemas import ORDER_HEADERS
-from orderlens.sources.snapshots import SnapshotTable
+from orderlens.sources.batch_table import BatchTable
 
-HEADER_COLUMNS = [f.name for f in ORDER_HEADERS.fields]
 FIRST_ORDER_SCHEMA = "customer_id string, first_order_id bigint, first_order_date timestamp_ntz"
 
 
-def keep_current_orders(headers_stream: DataFrame, orders: SnapshotTable, checkpoint: str) -> StreamingQuery:
-    """Start a query upserting each batch of header rows into ``orders``."""
+def keep_current_orders(headers_stream: DataFrame, orders: BatchTable, checkpoint: str) -> StreamingQuery:
+    """Start a query merging each batch of header rows into ``orders``."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        orders.merge_newest(batch.select(*HEADER_COLUMNS), "order_id", "row_version")
+        merge_header_batch(orders, batch)
 
     return (
         headers_stream.writeStream.foreachBatch(merge)
@@ -78,23 +77,23 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_i
 
 
 def alert_new_customers(
-    headers_stream: DataFrame, orders: SnapshotTable, alerts: SnapshotTable, checkpoint: str
+    headers_stream: DataFrame, orders: BatchTable, alerts: BatchTable, checkpoint: str
 ) -> StreamingQuery:
     """Start a query keeping one first-order alert per customer, corrected when needed.
 
     Each batch first updates the current orders, then recomputes the first
-    order of only the customers the batch touched: those it names and those who
-    held one of its orders before. A late row revealing an earlier order
-    replaces a customer's alert, and an order moved to another customer takes
-    its alert along.
+    order of only the customers it touched: those who hold one of its orders or
+    ever held one. A late row revealing an earlier order replaces a customer's
+    alert, and an order moved to another customer takes its alert along. A batch
+    that is run again after a failure finds the same customers.
     """
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        before = orders.read().join(batch.select("order_id").distinct(), "order_id", "left_semi")
-        touched = batch.select("customer_id").unionByName(before.select("customer_id")).dropna().distinct()
-        orders.merge_newest(batch.select(*HEADER_COLUMNS), "order_id", "row_version")
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_header_batch(orders, batch)
+        versions = orders.history().join(batch.select("order_id").distinct(), "order_id", "left_semi")
+        touched = versions.select("customer_id").dropna().distinct()
         current = orders.read().join(touched, "customer_id", "left_semi")
-        alerts.upsert(first_orders(current), ["customer_id"], touched)
+        alerts.append(first_orders(current), batch_id, removed=touched)
 
     return (
         headers_stream.writeStream.foreachBatch(on_batch)

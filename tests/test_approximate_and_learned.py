@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderlens import jobs
 from orderlens.plans import models, sales
 from orderlens.sources import read_table
-from orderlens.sources.snapshots import SnapshotTable
+from orderlens.sources.batch_table import BatchTable
 from orderlens.sources.streams import read_stream
 from orderlens.streaming import revenue
 from tests.support import differences, duckdb_over
@@ -255,12 +255,12 @@ def test_watermarked_daily_revenue_closes_days_and_drops_late_rows(spark, data_r
     headers = read_table(spark, str(base), "order_headers")
     lines = pq.read_table(str(base / "order_details.parquet"))
     pq.write_table(lines, incoming / "order_details-000.parquet")
-    table = SnapshotTable(spark, str(scratch_dir / "daily"), "order_day date, net_revenue decimal(38,8)")
+    table = BatchTable(spark, str(scratch_dir / "daily"), revenue.DAILY_REVENUE_SCHEMA, ["order_day"])
     checkpoint = str(scratch_dir / "daily_ck")
 
     def run():
         updates = revenue.daily_revenue_watermarked(read_stream(spark, str(incoming), "order_details"), headers)
-        revenue.run_into_table(updates, table, ["order_day"], checkpoint, output_mode="append").awaitTermination()
+        revenue.run_into_table(updates, table, checkpoint, output_mode="append").awaitTermination()
 
     run()
     first = {r["order_day"]: r["net_revenue"] for r in table.read().collect()}
@@ -281,7 +281,7 @@ def test_watermarked_daily_revenue_closes_days_and_drops_late_rows(spark, data_r
     assert again == first
 
 
-def test_snapshot_reads_back_what_the_stream_wrote(spark, data_root):
+def test_table_reads_back_what_the_stream_wrote(spark, data_root):
     base = str(data_root / "sf0.001")
     got = jobs.stream_order_headers_current(spark, base).collect()
     expected = jobs.ingest_order_headers(spark, base).collect()

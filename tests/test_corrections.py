@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.plans import customers, models, products
+from orderlens.plans import customers, ingest, models, products
 from orderlens.sources import read_table
+from orderlens.sources.batch_table import BatchTable
 from orderlens.sources.schemas import ORDER_HEADERS
-from orderlens.sources.snapshots import SnapshotTable
 from orderlens.sources.streams import read_stream
 from orderlens.streaming import orders
 
@@ -41,8 +41,8 @@ def _header(spark, order_id, version, customer):
 
 def test_an_order_that_changes_customer_takes_its_alert_along(spark, scratch_dir):
     folder = f"{scratch_dir}/{uuid.uuid4().hex}"
-    current = SnapshotTable(spark, f"{folder}/orders", ORDER_HEADERS)
-    alerts = SnapshotTable(spark, f"{folder}/alerts", orders.FIRST_ORDER_SCHEMA)
+    current = ingest.current_orders_table(spark, f"{folder}/orders")
+    alerts = BatchTable(spark, f"{folder}/alerts", orders.FIRST_ORDER_SCHEMA, ["customer_id"])
     for version, customer in ((1, "A"), (2, "B")):
         _header(spark, 1, version, customer).write.mode("append").parquet(f"{folder}/in/order_headers.parquet")
         stream = read_stream(spark, f"{folder}/in", "order_headers")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
+import pytest
 
+from orderlens import jobs
 from orderlens.plans import ingest, sales
 from orderlens.sources import read_table
-from orderlens.sources.schemas import ORDER_HEADERS
-from orderlens.sources.snapshots import SnapshotTable
+from orderlens.sources.batch_table import BatchTable
 from orderlens.sources.streams import read_stream
 from orderlens.streaming import orders, revenue
 from tests.support import differences
@@ -32,7 +35,7 @@ def test_current_orders_stream_with_restarts(spark, data_root, scratch_dir):
     incoming.mkdir()
     staged.mkdir()
     parts = _split(str(base / "order_headers.parquet"), staged, "order_headers", 4)
-    table = SnapshotTable(spark, str(scratch_dir / "current"), ORDER_HEADERS)
+    table = ingest.current_orders_table(spark, str(scratch_dir / "current"))
     checkpoint = str(scratch_dir / "current_ck")
     for part in parts:  # each run sees one more file, as after a stop and restart
         part.rename(incoming / part.name)
@@ -52,20 +55,56 @@ def test_monthly_revenue_stream_counts_redeliveries_once(spark, data_root, scrat
     again = staged / "order_details-009.parquet"
     again.write_bytes(parts[0].read_bytes())
     headers = read_table(spark, str(base), "order_headers")
-    table = SnapshotTable(spark, str(scratch_dir / "monthly"), "order_year int, order_month int, net_revenue decimal(38,8)")
+    table = BatchTable(spark, str(scratch_dir / "revenue"), revenue.ORDER_REVENUE_SCHEMA, ["order_id"])
     checkpoint = str(scratch_dir / "monthly_ck")
     for part in parts + [again]:
         part.rename(incoming / part.name)
-        updates = revenue.monthly_revenue_updates(read_stream(spark, str(incoming), "order_details"), headers)
-        revenue.run_into_table(updates, table, ["order_year", "order_month"], checkpoint).awaitTermination()
+        updates = revenue.order_revenue_updates(read_stream(spark, str(incoming), "order_details"))
+        revenue.run_into_table(updates, table, checkpoint).awaitTermination()
     expected = sales.monthly_revenue(headers, read_table(spark, str(base), "order_details")).collect()
-    assert differences(table.read().collect(), expected) is None
+    assert differences(revenue.monthly_revenue_of(table.read(), headers).collect(), expected) is None
+
+
+@pytest.mark.parametrize("job", ["monthly_revenue", "product_units_sliding_week"])
+def test_resumed_streams_count_lines_that_came_before_their_headers(spark, data_root, scratch_dir, job):
+    stream = getattr(jobs, f"stream_{job}")
+    folder, state = str(scratch_dir / f"late_headers_{job}"), str(scratch_dir / f"state_{job}")
+    headers, lines = (read_table(spark, str(data_root / "sf0.001"), t) for t in ("order_headers", "order_details"))
+    for half in (0, 1):  # half of the headers come a run after some of their lines
+        headers.where(f"order_id % 2 = {half}").write.mode("append").parquet(f"{folder}/order_headers.parquet")
+        lines.where(f"line_no % 2 = {half}").write.mode("append").parquet(f"{folder}/order_details.parquet")
+        got = stream(spark, folder, state).collect()
+    assert got and differences(got, stream(spark, str(data_root / "sf0.001")).collect()) is None
+    assert differences(stream(spark, folder, state).collect(), got) is None
+
+
+def test_batches_may_come_twice_and_in_any_order(spark, data_root, scratch_dir):
+    headers = read_table(spark, str(data_root / "sf0.001"), "order_headers")
+    expected = ingest.current_orders(headers).collect()
+    for order in ([0, 1, 2, 1], [2, 1, 0, 0]):
+        table = ingest.current_orders_table(spark, str(scratch_dir / f"batches_{order[0]}"))
+        for part in order:
+            ingest.merge_header_batch(table, headers.where(f"(order_id + row_version) % 3 = {part}"))
+        assert differences(table.read().collect(), expected) is None
+
+
+def test_writers_at_once_lose_nothing(spark, scratch_dir):
+    root = str(scratch_dir / "writers")
+
+    def write(key: int) -> None:
+        BatchTable(spark, root, "k int, v string", ["k"]).append(spark.createDataFrame([(key, "a")], "k int, v string"), 1)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(8)))
+    assert sorted(r["k"] for r in BatchTable(spark, root, "k int, v string", ["k"]).read().collect()) == list(range(8))
 
 
-def test_snapshot_upsert_is_idempotent(spark, scratch_dir):
-    table = SnapshotTable(spark, str(scratch_dir / "snap"), "k int, v string")
-    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    table.upsert(batch, ["k"])
-    table.upsert(batch, ["k"])
-    table.upsert(spark.createDataFrame([(2, "c")], "k int, v string"), ["k"])
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a"), (2, "c")]
+def test_a_batch_writes_its_own_rows_and_removals(spark, scratch_dir):
+    table = BatchTable(spark, str(scratch_dir / "removals"), "k int, v string", ["k"])
+    assert table.read().collect() == []
+    table.append(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string"), 0)
+    changed = spark.createDataFrame([(2, "d")], "k int, v string")
+    for _ in range(2):  # the second time as after a failure
+        table.append(changed, 1, removed=spark.createDataFrame([(1,), (2,)], "k int"))
+    assert sorted(tuple(r) for r in table.read().collect()) == [(2, "d"), (3, "c")]
+    assert table.history().count() == 3 + 2 * 2
