@@ -25,3 +25,14 @@ def seconds_between(end: Column | str, start: Column | str) -> Column:
 def days_between(end: Column | str, start: Column | str) -> Column:
     """Exact duration from ``start`` to ``end`` in days, fractions included."""
     return seconds_between(end, start) / F.lit(86_400.0)
+
+
+def month_index(time: Column | str) -> Column:
+    """Months since the start of year 0, so consecutive months differ by 1."""
+    return F.year(time) * 12 + F.month(time) - 1
+
+
+def month_start(index: Column | str) -> Column:
+    """The first instant of the month with this :func:`month_index`."""
+    i = F.col(index) if isinstance(index, str) else index
+    return F.make_date(F.floor(i / 12).cast("int"), (i % 12 + 1).cast("int"), F.lit(1)).cast("timestamp_ntz")

@@ -14,11 +14,15 @@ from orderlens.plans import (
     conformance,
     customers,
     employees,
+    history,
     ingest,
     logistics,
+    mart,
     models,
     products,
     quality,
+    reconciliation,
+    returns,
     sales,
     views,
 )
@@ -456,6 +460,48 @@ def publish_kpi_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.publish_views(spark, results, f"{shared_folder(spark)}/kpi_views")
 
 
+def publish_sales_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes all order lines with their names and delivery facts as view ``sales_mart``."""
+    lines = mart.sales_mart(load_tables(spark, base_dir))
+    return views.publish_view(spark, "sales_mart", lines, f"{shared_folder(spark)}/marts")
+
+
+# --- past reports, returns and reconciliation ---------------------------------
+
+def order_backlog_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    (h,) = _read(spark, base_dir, "order_headers")
+    return history.order_backlog_history(h)
+
+
+def churn_alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    (h,) = _read(spark, base_dir, "order_headers")
+    return history.churn_alert_history(h)
+
+
+def customer_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d = _read(spark, base_dir, "order_headers", "order_details")
+    return customers.customer_segment_migration(h, d)
+
+
+def monthly_revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d = _read(spark, base_dir, "order_headers", "order_details")
+    return sales.monthly_revenue_restatement(h, d)
+
+
+def product_return_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    d, r = _read(spark, base_dir, "order_details", "order_returns")
+    return returns.product_return_rates(d, r)
+
+
+def revenue_after_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d, r = _read(spark, base_dir, "order_headers", "order_details", "order_returns")
+    return returns.revenue_after_returns(h, d, r)
+
+
+def revenue_variance_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reconciliation.revenue_variance_report(load_tables(spark, base_dir))
+
+
 # --- streaming -------------------------------------------------------------
 
 # Each job runs until it has read all files there are. With ``state_dir`` it keeps

@@ -57,15 +57,17 @@ Segments, first match wins:
 """
 
 
-def _day_of_report(headers: DataFrame, as_of: datetime | None) -> Column:
+def _day_of_report(headers: DataFrame, as_of: datetime | Column | None) -> Column:
     """``as_of``, or the latest order date of all current headers."""
     if as_of is None:
         return latest_order_date(headers).select("as_of").scalar()
+    if isinstance(as_of, Column):
+        return as_of
     return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def rfm_segments(
-    headers: DataFrame, details: DataFrame, recent_is_best: bool = False, as_of: datetime | None = None
+    headers: DataFrame, details: DataFrame, recent_is_best: bool = False, as_of: datetime | Column | None = None
 ) -> DataFrame:
     """RFM quartile scores and a marketing segment per customer with joined lines.
 
@@ -118,11 +120,11 @@ def rfm_segments(
     ).orderBy(F.col("monetary_value").desc_nulls_last(), cid)
 
 
-def _rfm_sql(recency_order: str) -> str:
+def _rfm_sql(recency_order: str, days_ago: int = 0) -> str:
     return WITH_JOINED + """,
-a AS (SELECT max(order_date) AS as_of FROM current_headers),
+a AS (SELECT max(order_date) - INTERVAL """ + str(days_ago) + """ DAY AS as_of FROM current_headers),
 m AS (SELECT customer_id, max(order_date) AS last_order, count(DISTINCT order_id) AS frequency,
-             sum(net) AS monetary_value FROM joined GROUP BY customer_id),
+             sum(net) AS monetary_value FROM joined, a WHERE order_date <= as_of GROUP BY customer_id),
 r AS (SELECT customer_id,
              CAST(CAST(as_of AS DATE) - CAST(last_order AS DATE) AS INTEGER) AS recency_days,
              frequency, CAST(monetary_value AS DECIMAL(38,8)) AS monetary_value FROM m, a),
@@ -146,6 +148,33 @@ RFM_SEGMENTS_SQL = _rfm_sql("ASC")
 RFM_SEGMENTS_RECENT_FIRST_SQL = _rfm_sql("DESC")
 
 
+def customer_segment_migration(headers: DataFrame, details: DataFrame, days: int = 365) -> DataFrame:
+    """How many customers went from one segment to another within the last ``days`` days.
+
+    Both segments follow :func:`rfm_segments`; the earlier one ignores orders
+    placed since. Customers who had no orders with lines then have a NULL
+    ``segment_before``.
+    """
+    earlier = latest_order_date(headers).select(F.col("as_of") - F.expr(f"INTERVAL {days} DAYS")).scalar()
+    now = rfm_segments(headers, details).select("customer_id", F.col("segment").alias("segment_now"))
+    before = rfm_segments(headers, details, as_of=earlier).select(
+        F.col("customer_id").alias("_customer"), F.col("segment").alias("segment_before")
+    )
+    return (
+        now.join(before, F.col("customer_id").eqNullSafe(F.col("_customer")), "left")
+        .groupBy("segment_before", "segment_now")
+        .agg(F.count(F.lit(1)).alias("customer_count"))
+    )
+
+
+CUSTOMER_SEGMENT_MIGRATION_SQL = f"""
+SELECT b.segment AS segment_before, n.segment AS segment_now, count(*) AS customer_count
+FROM ({RFM_SEGMENTS_SQL}) n
+LEFT JOIN ({_rfm_sql("ASC", 365)}) b ON n.customer_id IS NOT DISTINCT FROM b.customer_id
+GROUP BY 1, 2
+"""
+
+
 def inactive_customers(headers: DataFrame, days: int = 90, as_of: datetime | None = None) -> DataFrame:
     """Churn alert: customers whose last order is more than ``days`` calendar days
     before the latest order date, or before ``as_of``, with later orders ignored;

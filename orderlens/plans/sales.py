@@ -54,6 +54,41 @@ FROM joined GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
+def monthly_revenue_restatement(headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Each month's revenue as known when the month closed, beside today's figure.
+
+    An order is late if none of its versions was extracted before the end of
+    its order month. Both parts use today's values of orders and lines.
+    """
+    known_since = headers.groupBy("order_id").agg(F.min("extracted_at").alias("_known_since"))
+    close = F.add_months(F.trunc("order_date", "month"), 1).cast("timestamp_ntz")
+    late = F.coalesce(F.col("_known_since") >= close, F.lit(False))
+    return (
+        orders_with_lines(headers, details).join(known_since, "order_id", "left")
+        .groupBy(*_year_month())
+        .agg(
+            F.sum(F.when(~late, F.col("order_amount"))).cast(MONEY_SUM).alias("closing_revenue"),
+            F.sum("order_amount").cast(MONEY_SUM).alias("current_revenue"),
+            F.sum(F.when(late, F.col("order_amount"))).cast(MONEY_SUM).alias("late_revenue"),
+            F.count_if(late).alias("late_orders"),
+        )
+        .orderBy("order_year", "order_month")
+    )
+
+
+MONTHLY_REVENUE_RESTATEMENT_SQL = WITH_JOINED + """,
+k AS (SELECT order_id, min(extracted_at) AS known_since FROM order_headers GROUP BY 1),
+l AS (SELECT joined.*, coalesce(known_since >= date_trunc('month', order_date)::TIMESTAMP + INTERVAL 1 MONTH, false) AS late
+      FROM joined JOIN k USING (order_id))
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
+       CAST(sum(net) FILTER (WHERE NOT late) AS DECIMAL(38,8)) AS closing_revenue,
+       CAST(sum(net) AS DECIMAL(38,8)) AS current_revenue,
+       CAST(sum(net) FILTER (WHERE late) AS DECIMAL(38,8)) AS late_revenue,
+       count(DISTINCT order_id) FILTER (WHERE late) AS late_orders
+FROM l GROUP BY 1, 2
+"""
+
+
 def cumulative_revenue(headers: DataFrame, details: DataFrame) -> DataFrame:
     """Monthly revenue with a running total that never resets at year end.
 

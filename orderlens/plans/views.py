@@ -11,6 +11,14 @@ from orderlens.plans.logistics import SHIPPING_PERFORMANCE_SQL
 from orderlens.plans.sales import ORDER_SIZE_CLASSES_SQL, REGIONAL_TURNOVER_SQL
 
 
+def publish_view(spark: SparkSession, name: str, result: DataFrame, root: str) -> DataFrame:
+    """Write ``result`` to a new folder, switch the view ``name`` to it and return the view."""
+    path = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    result.write.mode("errorifexists").parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+    return spark.table(name)
+
+
 def publish_views(spark: SparkSession, results: dict[str, DataFrame], root: str) -> DataFrame:
     """Create or replace one named view per result, each backed by a fresh snapshot.
 
@@ -22,10 +30,8 @@ def publish_views(spark: SparkSession, results: dict[str, DataFrame], root: str)
     """
     counts = []
     for name, df in results.items():
-        path = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
-        counts.append(spark.table(name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("row_count")))
+        view = publish_view(spark, name, df, root)
+        counts.append(view.agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

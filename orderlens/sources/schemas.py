@@ -98,6 +98,16 @@ ORDER_DETAILS = _struct(
     ("discount", FRACTION),
 )
 
+ORDER_RETURNS = _struct(
+    ("return_id", LongType()),
+    ("order_id", LongType()),
+    ("line_no", IntegerType()),
+    ("returned_at", TimestampNTZType()),
+    ("quantity_returned", IntegerType()),
+    ("credit_amount", MONEY),
+    ("reason", StringType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "categories": CATEGORIES,
     "shippers": SHIPPERS,
@@ -106,4 +116,5 @@ SCHEMAS: dict[str, StructType] = {
     "customer_accounts": CUSTOMER_ACCOUNTS,
     "order_headers": ORDER_HEADERS,
     "order_details": ORDER_DETAILS,
+    "order_returns": ORDER_RETURNS,
 }

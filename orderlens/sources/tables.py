@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The seven order-management tables, lazily read."""
+    """The order-management tables without returns, lazily read."""
 
     categories: DataFrame
     shippers: DataFrame
@@ -55,5 +55,5 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, base_dir: str) -> Tables:
-    """Read all seven tables under ``base_dir``."""
-    return Tables(**{name: read_table(spark, base_dir, name) for name in SCHEMAS})
+    """Read the seven tables of :class:`Tables` under ``base_dir``."""
+    return Tables(**{field.name: read_table(spark, base_dir, field.name) for field in fields(Tables)})

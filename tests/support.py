@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "categories", "shippers", "employees", "products",
-    "customer_accounts", "order_headers", "order_details",
+    "customer_accounts", "order_headers", "order_details", "order_returns",
 ]
 
 
