@@ -572,6 +572,11 @@ def churn_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.churn_risk_model(h, d)
 
 
+def customer_lifetime_value_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d = _read(spark, base_dir, "order_headers", "order_details")
+    return models.customer_lifetime_value_forecast(h, d)
+
+
 def customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     h, d = _read(spark, base_dir, "order_headers", "order_details")
     return models.customer_features_as_of_latest(h, d)

@@ -197,25 +197,44 @@ def test_segments_cover_every_customer_once(spark, sf):
     assert means[0] == max(means.values())
 
 
-def test_demand_forecast_beats_no_change_on_held_out_month(spark, sf):
+def test_demand_forecast_beats_the_yearly_mean_on_held_out_months(spark, sf):
     headers = read_table(spark, sf, "order_headers")
     details = read_table(spark, sf, "order_details")
-    monthly = models.product_monthly_units(headers, details)
-    last = monthly.agg(F.max("month_index")).first()[0]
-    # the last full month is held out; the forecast only sees months before it
-    target = last - 1
-    cut = F.make_date(F.lit(target // 12), F.lit(target % 12 + 1), F.lit(1))
-    past = headers.where(F.col("order_date") < cut)
-    forecast = {r["product_id"]: r["forecast_units"] for r in models.product_demand_forecast(past, details).collect()}
-    actual = {r["product_id"]: r["units"] or 0 for r in monthly.where(F.col("month_index") == target).collect()}
-    assert all(v >= 0 for v in forecast.values())
-    products = set(forecast) | set(actual)
-    model_error = sum(abs(forecast.get(p, 0.0) - actual.get(p, 0)) for p in products)
-    zero_error = sum(actual.get(p, 0) for p in products)
-    assert model_error < zero_error
-
-
-def test_recommendations_are_listed_and_beat_random_on_held_out_orders(spark, sf, held_out):
+    monthly = models.product_monthly_units(headers, details).where("product_id is not null").toPandas()
+    units = monthly.pivot(index="product_id", columns="month_index", values="units").fillna(0).astype(float)
+    last = monthly["month_index"].max()
+    model_error = mean_error = 0.0
+    for target in range(last - 2, last + 1):  # each forecast only sees the months before its own
+        cut = F.make_date(F.lit(int(target) // 12), F.lit(int(target) % 12 + 1), F.lit(1))
+        forecast = models.product_demand_forecast(headers.where(F.col("order_date") < cut), details).toPandas()
+        assert (forecast["forecast_units"] >= 0).all()
+        assert {(d.year, d.month) for d in forecast["forecast_month"]} == {(target // 12, target % 12 + 1)}
+        of_product = forecast.dropna(subset="product_id").set_index("product_id")["forecast_units"].reindex(units.index).fillna(0)
+        model_error += (of_product - units[target]).abs().sum()
+        mean_error += (units[range(target - 12, target)].mean(axis=1) - units[target]).abs().sum()
+    assert model_error < mean_error
+
+
+def test_customer_value_forecast_beats_repeating_the_last_year(spark, sf):
+    headers = read_table(spark, sf, "order_headers")
+    details = read_table(spark, sf, "order_details")
+    cutoff = F.lit(headers.agg(F.max("order_date")).first()[0]) - F.expr("INTERVAL 365 DAYS")
+    past = headers.where(F.col("order_date") <= cutoff)
+    as_of = F.lit(past.agg(F.max("order_date")).first()[0])
+    year = F.expr("INTERVAL 365 DAYS")
+    net = models.all_orders(headers, details).where("customer_id is not null").groupBy("customer_id").agg(
+        F.sum(F.when((F.col("order_date") > as_of) & (F.col("order_date") <= as_of + year), F.col("order_amount"))).alias("next"),
+        F.sum(F.when((F.col("order_date") > as_of - year) & (F.col("order_date") <= as_of), F.col("order_amount"))).alias("last"),
+    )
+    rows = models.customer_lifetime_value_forecast(past, details).join(net, "customer_id", "left").fillna(0, ["next", "last"]).collect()
+    assert len(rows) == past.select("customer_id").dropna().distinct().count()
+    assert all(0 <= r["churn_probability"] <= 1 and r["expected_revenue"] >= 0 for r in rows)
+    actual = [float(r["next"]) for r in rows]
+    error = sum(abs(r["expected_revenue"] - a) for r, a in zip(rows, actual))
+    assert error < sum(abs(float(r["last"]) - a) for r, a in zip(rows, actual))
+
+
+def test_recommendations_are_listed_and_hit_as_often_as_best_sellers(spark, sf, held_out):
     _, details, past_headers, _ = held_out
     products = read_table(spark, sf, "products")
     recs = models.product_recommendations(past_headers, details, products).collect()
@@ -227,7 +246,6 @@ def test_recommendations_are_listed_and_beat_random_on_held_out_orders(spark, sf
         positions = sorted(p for p, _ in items)
         assert positions == list(range(1, len(positions) + 1)) and len(positions) <= 10
         assert not {pid for _, pid in items} & discontinued
-    listed = products.where(~F.col("discontinued")).count()
     # dropping discontinued products never shortens a list below ten
     assert all(len(v) == 10 for v in per_customer.values())
     headers, _, _, _ = held_out
@@ -243,9 +261,13 @@ def test_recommendations_are_listed_and_beat_random_on_held_out_orders(spark, sf
         bought_later.setdefault(r["customer_id"], set()).add(r["product_id"])
     returning = [c for c in per_customer if c in bought_later]
     hits = sum(len({pid for _, pid in per_customer[c]} & bought_later[c]) for c in returning)
-    shown = sum(len(per_customer[c]) for c in returning)
-    random_rate = sum(len(bought_later[c] - discontinued) for c in returning) / (len(returning) * listed)
-    assert hits / shown > random_rate
+    best_sellers = (
+        past_headers.join(details, "order_id").join(products.where(~F.col("discontinued")), "product_id")
+        .groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers"))
+        .orderBy(F.col("buyers").desc(), "product_id").limit(10).collect()
+    )
+    same_for_all = {r["product_id"] for r in best_sellers}
+    assert hits >= sum(len(same_for_all & bought_later[c]) for c in returning)
 
 
 def test_watermarked_daily_revenue_closes_days_and_drops_late_rows(spark, data_root, scratch_dir):
