@@ -251,10 +251,6 @@ def order_statistics(
     return n, {k: by_place[t] for k, t in targets.items()}
 
 
-def count_non_null(df: DataFrame, value: str) -> int:
-    return df.where(F.col(value).isNotNull()).count()
-
-
 def interpolated_quantiles(
     df: DataFrame, value: str, fractions: list[float], buckets: int | None = None
 ) -> dict[float, Decimal | float | None]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import normal_form
 from orderlens.plans.sql_blocks import WITH_CURRENT, WITH_JOINED
+from orderlens.session import durable
 from orderlens.sources import current_headers, orders_with_lines
 
 MONEY_SUM = "decimal(38,8)"
@@ -177,14 +178,15 @@ def duplicate_customer_accounts(customers: DataFrame) -> DataFrame:
 
     NULL equals only NULL. Groups are found with an aggregate (partial per task)
     and joined back null-safely, so a very large group is never gathered in one
-    window partition.
+    window partition. Company names hardly repeat, so normal forms are computed
+    once per account and kept for both passes.
     """
-    keyed = customers.select(
+    keyed = durable(customers.select(
         "customer_id",
         normal_form("company_name").alias("_company"),
         normal_form("city").alias("_city"),
         normal_form("country").alias("_country"),
-    )
+    ))
     keys = ["_company", "_city", "_country"]
     groups = (
         keyed.groupBy(*keys)
@@ -199,8 +201,6 @@ def duplicate_customer_accounts(customers: DataFrame) -> DataFrame:
     return keyed.join(g, cond).select("customer_id", "duplicate_of", "group_size")
 
 
-
-
 DUPLICATE_CUSTOMER_ACCOUNTS_SQL = """
 WITH k AS (
     SELECT customer_id,

@@ -47,16 +47,6 @@ FROM joined GROUP BY customer_id
 ORDER BY net_revenue DESC NULLS LAST, customer_id ASC NULLS FIRST LIMIT 10
 """
 
-SEGMENT_RULES = """
-Segments, first match wins:
-  r, f, m all >= 3          Champions / VIP
-  r <= 2, f >= 3, m >= 3    At Risk / Can't Lose Them
-  r >= 3, f <= 2, m <= 2    New / Occasional Customers
-  r, f, m all 1             Lost / Low Value
-  otherwise                 Regular Customers
-"""
-
-
 def _day_of_report(headers: DataFrame, as_of: datetime | Column | None) -> Column:
     """``as_of``, or the latest order date of all current headers."""
     if as_of is None:

@@ -59,7 +59,7 @@ def product_ranking(details: DataFrame, products: DataFrame) -> DataFrame:
     from distributed positions over distinct revenue values.
     """
     ranked = value_ranks(
-        known_product_revenue(details, products),
+        durable(known_product_revenue(details, products)),
         "net_revenue",
         rank="revenue_rank",
         dense_rank="revenue_dense_rank",

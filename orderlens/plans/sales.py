@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import ratio
 from orderlens.operators import interpolated_quantiles
 from orderlens.plans.sql_blocks import WITH_CURRENT, WITH_JOINED, WITH_LINES
+from orderlens.session import durable
 from orderlens.sources import (
     current_headers,
     order_totals,
@@ -290,9 +291,10 @@ def order_size_classes(details: DataFrame, k: float = 1.5) -> DataFrame:
 
     Quartiles are exact and interpolated (position 1 + (n - 1) f over non-null
     amounts), found by sorting only the ranges that hold those positions rather
-    than gathering all amounts in one buffer.
+    than gathering all amounts in one buffer. Amounts are summed once, for the
+    quartiles and the result.
     """
-    amounts = order_totals(details).select("order_id", "order_amount")
+    amounts = durable(order_totals(details).select("order_id", "order_amount"))
     q = interpolated_quantiles(amounts, "order_amount", [0.25, 0.75])
     lower, upper = _outlier_fences(q[0.25], q[0.75], Decimal(str(k)))
     return classify_order_sizes(amounts, lower, upper)

@@ -13,6 +13,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # checkpoints go when nothing refers to them any more
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # streaming state (line de-duplication keys, window sums) lives in RocksDB
     # on local disk with changelog checkpoints, not on the executor heap
     "spark.sql.streaming.stateStore.providerClass":
