@@ -100,7 +100,7 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word shingles."""
-    return similar_documents(documents(spark, base_dir), words=4, percent=85)
+    return similar_documents(documents(spark, base_dir), words=4, percent=85).select("doc_id", "n_shingles", "component_id")
 
 
 def language_predictions(spark: SparkSession, base_dir: str) -> DataFrame:

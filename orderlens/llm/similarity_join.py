@@ -13,6 +13,10 @@ threshold. No link between different texts is lost:
    shingles by groups holds each group's union. Summing the rows of a
    document's shingles bounds its overlap with any member, and only groups
    that can hold a partner, and are not linked to the document yet, are opened.
+4. A neighbourhood too large for one task is cut into blocks. All blocks are
+   first compared with one of them, which links most copies of a text at the
+   cost of reading them twice. Documents linked by then are not compared with
+   each other again, only with those outside their group.
 """
 
 from __future__ import annotations
@@ -32,8 +36,7 @@ from orderlens.llm.words import LOWER_ASCII, Words, blocks, by_key, mixed, shing
 GROUP = 32
 #: Documents with one key that compare bitmaps; beyond, all are neighbours.
 MOST_COMPARED = 4096
-#: Shingles that one task compares at once; a larger neighbourhood is cut into
-#: blocks, and every pair of blocks is compared by a task of its own.
+#: Shingles in a block; one task compares two blocks at most.
 BLOCK_SHINGLES = 4_000_000
 
 
@@ -71,8 +74,6 @@ def parity_bitmaps(offsets: np.ndarray, hashes: np.ndarray) -> list[bytes]:
 def neighbours(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndarray:
     """Per set an index of a set that it leads to over pairs which may link."""
     component = np.arange(len(sizes))
-    if len(sizes) > MOST_COMPARED:
-        return np.zeros(len(sizes), np.int64)
     if len(sizes) == 2:
         width = min(len(b) for b in bitmaps) // 8
         both = [np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width)) for b in bitmaps]
@@ -147,10 +148,58 @@ def link_sets(sets: list[np.ndarray], percent: int, left: int | None = None) ->
     return result
 
 
+def first_cells(members: DataFrame, *carry: str) -> DataFrame:
+    """(node, cell, right): which documents one task compares at first.
+
+    ``members`` has ``component`` (the neighbourhood), ``node`` and ``parts``,
+    the number of blocks. Every block meets the first one. The columns named in
+    ``carry`` follow unchanged.
+    """
+    part = F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts"))
+    met = F.when(part == 0, F.sequence(F.least(F.lit(1), F.col("parts") - 1), F.col("parts") - 1)).otherwise(F.array(part))
+    return members.select("node", "component", *carry, F.explode(met).alias("met")).select(
+        "node", F.xxhash64("component", "met").alias("cell"), F.lit(False).alias("right"), *carry
+    )
+
+
+def cells_left(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """(node, cell, right): what is left to compare once ``classes`` are linked.
+
+    A class larger than a block has blocks of its own, which are never compared
+    with each other; all smaller classes of a neighbourhood share blocks.
+    """
+    known = classes.withColumnRenamed("component", "class")
+    placed = members.join(known, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    held = placed.groupBy("component", "class").agg(F.sum("size").alias("held"))
+    several = held.groupBy("component").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").drop("classes")
+    home = F.when(F.col("held") > BLOCK_SHINGLES, F.col("class"))
+    homes = held.join(several, "component").withColumn("home", home)
+    shares = homes.groupBy("component", "home").agg(F.ceil(F.sum("held") / BLOCK_SHINGLES).alias("shares"))
+    block = F.xxhash64("component", F.coalesce("home", F.lit(0)), F.col("home").isNull(), "share")
+    own = shares.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).select(
+        "component", "home", block.alias("block")
+    )
+    other = own.select("component", F.col("home").alias("other_home"), F.col("block").alias("other"))
+    apart = F.col("home").isNull() | ~F.col("home").eqNullSafe(F.col("other_home"))
+    cells = own.join(other, "component").where((F.col("block") <= F.col("other")) & apart)
+    ends = cells.select(F.xxhash64("block", "other").alias("cell"), F.explode(F.array_distinct(F.array(
+        F.struct(F.col("block"), F.lit(False).alias("right")),
+        F.struct(F.col("other").alias("block"), (F.col("block") != F.col("other")).alias("right")),
+    ))).alias("end")).select("cell", "end.*")
+    blocks_of = (
+        placed.join(homes.select("component", "class", "home"), ["component", "class"])
+        .join(shares.withColumnRenamed("home", "of"), "component").where(F.col("home").eqNullSafe(F.col("of")))
+        .withColumn("share", F.pmod(F.xxhash64("node", F.lit(2)), F.col("shares")))
+        .select("node", block.alias("block"))
+    )
+    return blocks_of.join(ends, "block").select("node", "cell", "right")
+
+
 def similar_documents(
     documents: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``,
+    ``component``, ``text_hash``.
 
     Words are compared without regard to the case of A to Z. Documents link
     when 100 * shared shingles >= ``percent`` * shingles in either;
@@ -160,9 +209,15 @@ def similar_documents(
     and links with nothing. Repeated rows stay, with equal results; a null
     ``doc_id`` never names a component that has another. Other input columns
     are ignored, and an empty table gives an empty result.
+
+    ``component`` is one number for all linked documents, null without words. It
+    tells components apart where one id stands for several texts, and
+    ``text_hash``, Spark's ``xxhash64`` of the text, those texts.
     """
     spark = documents.sparkSession
-    chosen = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    chosen = documents.select(
+        F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash")
+    )
     id_type = chosen.schema["doc_id"].dataType.simpleString()
     levels = spark.sparkContext.broadcast(shingle_levels(chosen, words, LOWER_ASCII))
 
@@ -174,16 +229,17 @@ def similar_documents(
             ends = np.concatenate([[0], np.cumsum(first)])
             at = np.repeat(offsets[:-1] - ends[:-1], first) + np.arange(int(ends[-1]))
             yield pa.record_batch({
-                "doc_id": block.column("doc_id"), "n_shingles": sizes, "node": identity,
+                "doc_id": block.column("doc_id"), "text_hash": block.column("text_hash"), "n_shingles": sizes, "node": identity,
                 "bitmap": parity_bitmaps(offsets, hashes),
                 "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[at].view(np.int64))),
             })
 
-    schema = f"doc_id {id_type}, n_shingles long, node long, bitmap binary, keys array<long>"
+    schema = f"doc_id {id_type}, text_hash long, n_shingles long, node long, bitmap binary, keys array<long>"
     sets = stored(chosen.mapInArrow(keys_of, schema), "shingle_keys")
     meetings = sets.select(F.explode("keys").alias("key"), "node")
     leaders = (
-        meetings.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+        meetings.groupBy("key")
+        .agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.count(F.lit(1)).alias("uses"))
         .where(F.col("leader") != F.col("last")).drop("last")
     )
     maps = sets.groupBy("node").agg(F.max("n_shingles").alias("size"), F.max("bitmap").alias("bitmap"))
@@ -205,26 +261,31 @@ def similar_documents(
             a, b = np.concatenate(found, axis=1)
             yield pa.record_batch({"a": a, "b": b})
 
-    met = meetings.join(leaders.drop("leader"), "key").distinct().join(maps, "node")
+    few = leaders.where(F.col("uses") <= MOST_COMPARED).select("key")
+    met = meetings.join(few, "key").distinct().join(maps, "node")
     pairs = met.repartition("key").sortWithinPartitions("key", "size").mapInArrow(pairs_of, "a long, b long")
-    near = connected_components(pairs)
+    # the documents of a very common key are never gathered: each leads to the first
+    many = leaders.where(F.col("uses") > MOST_COMPARED).select("key", "leader")
+    led = meetings.join(many, "key").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    near = connected_components(pairs.unionByName(led))
 
-    members = (
-        sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-        .join(near, "node")
+    # one row stands for all with equal sets
+    one = F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash"))
+    members = stored(
+        sets.where("n_shingles > 0").groupBy("node")
+        .agg(F.min("doc_id").alias("member_id"), one.alias("member_hash"), F.max("n_shingles").alias("size"))
+        .join(near, "node"),
+        "neighbourhoods",
     )
     parts = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("parts"))
-    members = members.join(parts, "component").withColumnRenamed("doc_id", "member_id")
+    members = members.join(parts, "component")
 
     def sets_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            offsets, hashes, identity = shingle_sets(split_words(block.column("text"), LOWER_ASCII), words)
-            # a repeated doc_id may bring another text along
-            same = np.flatnonzero(identity == block.column("node").to_numpy())
+            offsets, hashes, _ = shingle_sets(split_words(block.column("text"), LOWER_ASCII), words)
             yield pa.record_batch({
-                "component": block.column("component").take(pa.array(same)), "node": identity[same],
-                "parts": block.column("parts").take(pa.array(same)),
-                "shingles": [hashes[offsets[i]:offsets[i + 1]].tobytes() for i in same],
+                **{name: block.column(name) for name in block.schema.names if name != "text"},
+                "shingles": [hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])],
             })
 
     def links_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,18 +298,22 @@ def similar_documents(
             moved = np.flatnonzero(linked != np.arange(len(nodes)))
             yield pa.record_batch({"a": nodes[moved], "b": nodes[linked[moved]]})
 
-    part = F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    cell = F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other"))
-    cells = (
-        chosen.join(members, chosen["doc_id"].eqNullSafe(members["member_id"]))
-        .select("text", "node", "component", "parts")
-        .mapInArrow(sets_of, "component long, node long, parts long, shingles binary")
-        .withColumn("part", part).withColumn("other", other)
-        .select(cell.alias("cell"), "node", (F.col("part") > F.col("other")).alias("right"), "shingles")
-    )
-    links = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(links_of, "a long, b long")
+    def with_sets(own: DataFrame, *carry: str) -> DataFrame:
+        same = chosen["doc_id"].eqNullSafe(own["member_id"]) & (chosen["text_hash"] == own["member_hash"])
+        schema = ", ".join(f"{name} {own.schema[name].dataType.simpleString()}" for name in carry)
+        return chosen.join(own, same).select("text", *carry).mapInArrow(sets_of, f"{schema}, shingles binary")
+
+    def compared(cells: DataFrame) -> DataFrame:
+        return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(links_of, "a long, b long")
+
+    placed = with_sets(members.drop("size"), "node", "component", "parts")
+    links = stored(compared(first_cells(placed, "shingles")), "similar_pairs")
     classes = connected_components(links)
+    large = members.where("parts > 2")  # two blocks have met in full
+    if not large.isEmpty():
+        cells = cells_left(large, classes).groupBy("node").agg(F.collect_list(F.struct("cell", "right")).alias("cells"))
+        left = with_sets(large.select("node", "member_id", "member_hash").join(cells, "node"), "node", "cells")
+        classes = connected_components(links.unionByName(compared(left.select("node", "shingles", F.inline("cells")))))
 
     placed = stored(
         sets.drop("keys", "bitmap").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")),
@@ -258,4 +323,5 @@ def similar_documents(
     return placed.join(named, "component", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(F.col("n_shingles") > 0, F.col("component")).alias("component"), "text_hash",
     )

@@ -116,9 +116,10 @@ def test_matching_statistics_of_a_suffix_automaton():
         known.append(text)
 
 
-@pytest.mark.parametrize("held", [4_000_000, 300])
-def test_similar_documents_lose_no_link(documents, texts, monkeypatch, held):
+@pytest.mark.parametrize("held, compared", [(4_000_000, 4096), (300, 4096), (300, 3)])
+def test_similar_documents_lose_no_link(documents, texts, monkeypatch, held, compared):
     monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", held)  # 300 cuts groups into blocks
+    monkeypatch.setattr(similarity_join, "MOST_COMPARED", compared)  # 3 makes most shared keys common ones
     sets = {}
     for i, text in texts.items():
         words = _words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -136,6 +137,19 @@ def test_similar_documents_lose_no_link(documents, texts, monkeypatch, held):
     assert got == {i: (len(sets[i]), smallest[i]) for i in sets}
 
 
+def test_copies_of_one_text_are_compared_in_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", 100)
+    members = spark.range(1000).selectExpr("7L component", "id node", "10L size", "100L parts")
+    assert similarity_join.first_cells(members).count() < 3000
+    linked = spark.range(1000).selectExpr("id node", "0L component")
+    assert similarity_join.cells_left(members, linked).count() == 0
+    # five documents outside the group meet all others, which do not meet each other
+    left = similarity_join.cells_left(members, linked.where("node >= 5")).groupBy("cell").agg(
+        F.collect_set("node").alias("nodes")).collect()
+    assert sum(len(r["nodes"]) for r in left) < 2000
+    assert {n for r in left for n in r["nodes"] if 3 in r["nodes"]} == set(range(1000))
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (51, 50), (7, 7), (None, 3)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}
