@@ -11,12 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.conversation_trie import conversation_trie
 from orderlens.llm.fingerprints import fingerprint_documents, likeness, minhash_bins, packed, with_next
 from orderlens.llm.language_id import identify_languages, learn_languages
 from orderlens.llm.license_scan import CITATIONS, scan_licenses
+from orderlens.llm.manifest import checked, digest_of, manifest
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.quality import judge_quality
 from orderlens.llm.repeated_passages import remove_repeated_passages
+from orderlens.llm.secret_scan import RULES, scan_secrets
 from orderlens.llm.similarity_join import similar_documents
 from orderlens.llm.tokens import decode_documents, encode_documents
 from orderlens.llm.url_filter import judge_urls
@@ -125,3 +128,45 @@ def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
         labels(F.col("cited")).alias("base_labels"), labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max("matches.share"), F.lit(0.0)).alias("score"),
     )
+
+
+def row_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proof for every document that it belongs to the table that one root vouches for.
+
+    Every seventh document, by a checksum of its id, is checked with a length that
+    is one too high, so its proof has to fail.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = [F.col("n_chars") + 1 if name == "n_chars" else F.col(name) for name in fields]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = documents(spark, base_dir).select("doc_id", "lang", digest_of(*map(F.col, fields)).alias("leaf"),
+                                             F.when(tampered, digest_of(*changed)).alias("shown"))
+    proved = manifest(rows, "lang", "doc_id").withColumns({
+        "checked": checked("digest", "way"), "shown": F.coalesce("row.shown", "digest"),
+    })
+    return proved.withColumn("folded", checked("shown", "way")["root"]).select(
+        "row.doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.col("checked.proof").alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
+    )
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys, tokens or other random strings."""
+    named = F.filter("secrets", lambda s: s["rank"] < len(RULES))
+    count = lambda kind: F.size(F.filter("named", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return scan_secrets(documents(spark, base_dir)).withColumn("named", named).select(
+        "doc_id", *(count(rule.kind) for rule in RULES), F.sha2(listed("named"), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def conversation_beginnings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much the conversations share, when each goes on from the start of another.
+
+    Five neighbours by id share the first one's start; a checksum of the id fixes
+    after how many turns, eight at most, each goes its own way.
+    """
+    first = F.col("conv_id") - F.col("conv_id") % 5
+    shared = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 9
+    return conversation_trie(spark.read.parquet(table_path(base_dir, "conversations")), first, shared)
