@@ -6,6 +6,7 @@ threshold. No link between different texts is lost:
 1. Sets are ordered from rare to common shingles. Two similar sets must share
    one of their first few, so documents meet over these keys only, and a
    passage that very many documents share brings none of them together.
+   Keys that only one document has, nearly all, are dropped where they arrive.
 2. Documents that meet compare parity bitmaps of their sets. Bitmaps never
    differ in more bits than the sets differ in shingles, so only pairs that
    cannot link are dropped. The rest form neighbourhoods.
@@ -25,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
@@ -36,6 +37,8 @@ from orderlens.llm.words import LOWER_ASCII, Words, blocks, by_key, mixed, shing
 GROUP = 32
 #: Documents with one key that compare bitmaps; beyond, all are neighbours.
 MOST_COMPARED = 4096
+#: Documents of a block that meet by one key; beyond, all are neighbours of the first.
+MOST_IN_BLOCK = 32
 #: Shingles in a block; one task compares two blocks at most.
 BLOCK_SHINGLES = 4_000_000
 
@@ -71,6 +74,40 @@ def parity_bitmaps(offsets: np.ndarray, hashes: np.ndarray) -> list[bytes]:
     return [packed[a // 8:b // 8] for a, b in zip(starts[:-1], starts[1:])]
 
 
+def repeated(values: np.ndarray) -> np.ndarray:
+    """Whether a value stands earlier in the array too."""
+    again = np.ones(len(values), bool)
+    again[np.unique(values, return_index=True)[1]] = False
+    return again
+
+
+def meeting_keys(
+    offsets: np.ndarray, hashes: np.ndarray, first: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, owners, crowded, links) of a block's sets, from the ``first`` shingles
+    of each.
+
+    Of more than ``most`` sets with one key only the first keeps it, as a crowded
+    one. The others are linked to it, as pairs of indices: a key that very many
+    documents share then reaches no task with a row for each.
+    """
+    ends = np.concatenate([[0], np.cumsum(first)])
+    keys = hashes[np.repeat(offsets[:-1] - ends[:-1], first) + np.arange(int(ends[-1]))]
+    owner = np.repeat(np.arange(len(first)), first)
+    _, lead, group, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    lead = lead[group]
+    crowded = counts[group] > most
+    led = crowded & (lead != np.arange(len(keys)))
+    links = np.unique(np.stack([owner[led], owner[lead[led]]]), axis=1)
+    return keys[~led], owner[~led], crowded[~led], links
+
+
+def listed(owner: np.ndarray, values: np.ndarray, size: int) -> pa.Array:
+    """The values of each of ``size`` owners, from rows sorted by owner."""
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=size))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
+
+
 def neighbours(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndarray:
     """Per set an index of a set that it leads to over pairs which may link."""
     component = np.arange(len(sizes))
@@ -226,21 +263,27 @@ def similar_documents(
             offsets, hashes, identity = shingle_sets(split_words(block.column("text"), LOWER_ASCII), words, levels.value)
             sizes = np.diff(offsets)
             first = np.where(sizes > 0, sizes + (-percent * sizes // 100) + 1, 0)
-            ends = np.concatenate([[0], np.cumsum(first)])
-            at = np.repeat(offsets[:-1] - ends[:-1], first) + np.arange(int(ends[-1]))
+            first[repeated(identity)] = 0
+            keys, owner, crowded, (led, leader) = meeting_keys(offsets, hashes, first, MOST_IN_BLOCK)
+            keys = keys.view(np.int64)
             yield pa.record_batch({
                 "doc_id": block.column("doc_id"), "text_hash": block.column("text_hash"), "n_shingles": sizes, "node": identity,
-                "bitmap": parity_bitmaps(offsets, hashes),
-                "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[at].view(np.int64))),
+                "bitmap": parity_bitmaps(offsets, hashes), "keys": listed(owner[~crowded], keys[~crowded], len(sizes)),
+                "crowds": listed(owner[crowded], keys[crowded], len(sizes)), "leaders": listed(led, identity[leader], len(sizes)),
             })
 
-    schema = f"doc_id {id_type}, text_hash long, n_shingles long, node long, bitmap binary, keys array<long>"
+    lists = "keys array<long>, crowds array<long>, leaders array<long>"
+    schema = f"doc_id {id_type}, text_hash long, n_shingles long, node long, bitmap binary, {lists}"
     sets = stored(chosen.mapInArrow(keys_of, schema), "shingle_keys")
-    meetings = sets.select(F.explode("keys").alias("key"), "node")
-    leaders = (
-        meetings.groupBy("key")
-        .agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.count(F.lit(1)).alias("uses"))
-        .where(F.col("leader") != F.col("last")).drop("last")
+    # nearly all keys have one document, so they are shuffled once and only the others stay
+    same_key = Window.partitionBy("key")
+    uses = {"leader": F.min("node"), "last": F.max("node"), "uses": F.count(F.lit(1)), "crowded": F.max("crowded")}
+    keys = [sets.select(F.explode(name).alias("key"), "node", F.lit(name == "crowds").alias("crowded")) for name in ("keys", "crowds")]
+    meetings = stored(
+        keys[0].unionByName(keys[1])
+        .withColumns({name: use.over(same_key) for name, use in uses.items()})
+        .where(F.col("leader") != F.col("last")).drop("last"),
+        "shared_keys",
     )
     maps = sets.groupBy("node").agg(F.max("n_shingles").alias("size"), F.max("bitmap").alias("bitmap"))
 
@@ -261,12 +304,14 @@ def similar_documents(
             a, b = np.concatenate(found, axis=1)
             yield pa.record_batch({"a": a, "b": b})
 
-    few = leaders.where(F.col("uses") <= MOST_COMPARED).select("key")
-    met = meetings.join(few, "key").distinct().join(maps, "node")
-    pairs = met.repartition("key").sortWithinPartitions("key", "size").mapInArrow(pairs_of, "a long, b long")
+    compares = ~F.col("crowded") & (F.col("uses") <= MOST_COMPARED)
+    few = meetings.where(compares).select("key", "node")
+    pairs = few.distinct().join(maps, "node").repartition("key").sortWithinPartitions("key", "size").mapInArrow(
+        pairs_of, "a long, b long"
+    )
     # the documents of a very common key are never gathered: each leads to the first
-    many = leaders.where(F.col("uses") > MOST_COMPARED).select("key", "leader")
-    led = meetings.join(many, "key").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    many = meetings.where(~compares).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    led = many.unionByName(sets.select(F.col("node").alias("a"), F.explode("leaders").alias("b")))
     near = connected_components(pairs.unionByName(led))
 
     # one row stands for all with equal sets
@@ -316,7 +361,7 @@ def similar_documents(
         classes = connected_components(links.unionByName(compared(left.select("node", "shingles", F.inline("cells")))))
 
     placed = stored(
-        sets.drop("keys", "bitmap").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")),
+        sets.select("doc_id", "text_hash", "n_shingles", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")),
         "similar_documents",
     )
     named = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -116,8 +116,9 @@ def test_matching_statistics_of_a_suffix_automaton():
         known.append(text)
 
 
-@pytest.mark.parametrize("held, compared", [(4_000_000, 4096), (300, 4096), (300, 3)])
-def test_similar_documents_lose_no_link(documents, texts, monkeypatch, held, compared):
+@pytest.mark.parametrize("held, compared, in_block", [(4_000_000, 4096, 32), (300, 4096, 32), (300, 3, 32), (300, 4096, 2)])
+def test_similar_documents_lose_no_link(documents, texts, monkeypatch, held, compared, in_block):
+    monkeypatch.setattr(similarity_join, "MOST_IN_BLOCK", in_block)  # 2 leaves most shared keys to one document
     monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", held)  # 300 cuts groups into blocks
     monkeypatch.setattr(similarity_join, "MOST_COMPARED", compared)  # 3 makes most shared keys common ones
     sets = {}
