@@ -80,8 +80,9 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document stand in passages seen earlier, and a
     checksum of what is left."""
+    words = F.trim(F.regexp_replace("text", "[ \\t-\\r]+", " "))
     return remove_repeated_passages(documents(spark, base_dir)).select(
-        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256")
     )
 
 

@@ -12,6 +12,8 @@ same one. No text is compared with all others:
 3. Where different passages share an anchor, they form a shard of reference
    text: a suffix automaton grows over them in corpus order, and the matching
    statistics of each against those before show which windows came earlier.
+4. An anchor with too many different passages for one automaton, as in tables of
+   few distinct words, has its windows compared by hash, each by itself.
 """
 
 from __future__ import annotations
@@ -29,11 +31,14 @@ from orderlens.llm.frequencies import levels_of, shingle_levels
 from orderlens.llm.storage import stored
 from orderlens.llm.suffix_automaton import SuffixAutomaton
 from orderlens.llm.tokens import slices, spread
-from orderlens.llm.words import Words, blocks, by_key, mixed, ngram_hashes, split_words, within
+from orderlens.llm.words import Words, blocks, by_key, mixed, ngram_hashes, split_words, within, without_words
 
 WINDOW = 20
 ANCHOR = 6
 
+#: Different passages that one automaton holds at most.
+MOST_IN_SHARD = 4096
+
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -100,9 +105,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Documents without the passages that stand earlier in the corpus.
 
-    Columns: ``doc_id``, ``text`` (the words left, joined by one space),
-    ``n_words`` (before), ``n_removed``, then the columns named in ``carry``
-    unchanged. All windows are judged on the input, not on what is left.
+    Columns: ``doc_id``, ``text`` (without the repeated words and the white space
+    behind each; the rest is unchanged), ``n_words`` (before), ``n_removed``, then
+    the columns named in ``carry`` unchanged. All windows are judged on the input,
+    not on what is left.
 
     A null or empty text has no words and gives an empty text. Rows that repeat
     both id and text count as one document; texts that share an id are judged
@@ -148,7 +154,10 @@ def remove_repeated_passages(
         .withColumns({"first": first, "leads": F.row_number().over(same) == 1})
         .withColumn("kinds", F.sum(F.col("leads").cast("int")).over(Window.partitionBy("anchor")))
         .where(F.col("copy") | ~F.col("first") | (F.col("leads") & (F.col("kinds") > 1)))
-        .select("anchor", "doc_id", "place", (F.col("copy") | ~F.col("first")).alias("repeated"))
+        .select(
+            "anchor", "doc_id", "place", (F.col("copy") | ~F.col("first")).alias("repeated"),
+            (F.col("kinds") > MOST_IN_SHARD).alias("crowded"),
+        )
     )
     found = stored(found, "repeated_passages")
 
@@ -158,13 +167,13 @@ def remove_repeated_passages(
             hashes = words.hashes()
             wanted = block.column("wanted")
             document = pc.list_parent_indices(wanted).to_numpy()
-            anchor, place = (pc.struct_field(wanted.flatten(), i).to_numpy() for i in (0, 1))
+            anchor, place, crowded = (pc.struct_field(wanted.flatten(), i).to_numpy(zero_copy_only=False) for i in range(3))
             own = np.flatnonzero((place & 0xFFFF) == _tags(words, hashes)[document])
-            document, anchor, place = document[own], anchor[own], place[own]
+            document, anchor, place, crowded = document[own], anchor[own], place[own], crowded[own]
             sizes = (place >> 16 & 0xFF) + window - 1
             text_of = hashes[spread(words.offsets[document] + (place >> 24), sizes)]
             yield pa.record_batch({
-                "anchor": anchor, "doc_id": block.column("doc_id").take(pa.array(document)), "place": place,
+                "anchor": anchor, "crowded": crowded, "doc_id": block.column("doc_id").take(pa.array(document)), "place": place,
                 "words": slices(np.concatenate([[0], np.cumsum(sizes)]), text_of),
             })
 
@@ -182,16 +191,37 @@ def remove_repeated_passages(
                     "place": pa.array([r[1] for r in rows]),
                 })
 
+    def windows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column("place").to_numpy()
+            for i, held in enumerate(batch.column("words").to_pylist()):
+                found = ngram_hashes(np.frombuffer(held, np.uint64), window)
+                place = _places((places[i] >> 24) + np.arange(len(found)), np.int64(1), places[i] & 0xFFFF)
+                yield pa.record_batch({
+                    "doc_id": batch.column("doc_id").take(pa.array([i] * len(found))), "place": place,
+                    "window_hash": found.view(np.int64),
+                })
+
     wanted = found.where(~F.col("repeated")).groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "place")).alias("wanted")
+        F.collect_list(F.struct("anchor", "place", "crowded")).alias("wanted")
     ).withColumnRenamed("doc_id", "wanted_id")
-    matched = (
+    texts = stored(
         chosen.join(wanted, chosen["doc_id"].eqNullSafe(wanted["wanted_id"])).drop("wanted_id")
-        .mapInArrow(cut_out, f"anchor long, doc_id {id_type}, place long, words binary")
+        .mapInArrow(cut_out, f"anchor long, crowded boolean, doc_id {id_type}, place long, words binary"),
+        "passage_words",
+    )
+    matched = (
+        texts.where(~F.col("crowded")).drop("crowded")
         .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "place")
         .mapInArrow(match, f"doc_id {id_type}, place long")
     )
-    gone = found.where("repeated").select("doc_id", "place").unionByName(matched).groupBy("doc_id").agg(
+    single = texts.where("crowded").select("doc_id", "place", "words").mapInArrow(
+        windows_of, f"doc_id {id_type}, place long, window_hash long"
+    )
+    at = F.struct("doc_id", "place")
+    earliest = single.groupBy("window_hash").agg(F.min(at).alias("earliest"))
+    later = single.join(earliest, "window_hash").where(at != F.col("earliest")).select("doc_id", "place")
+    gone = found.where("repeated").select("doc_id", "place").unionByName(matched).unionByName(later).groupBy("doc_id").agg(
         F.collect_list("place").alias("gone")
     ).withColumnRenamed("doc_id", "gone_id")
 
@@ -205,13 +235,11 @@ def remove_repeated_passages(
             edges = np.zeros(len(words.codes) + 1, np.int64)
             np.add.at(edges, start, 1)
             np.add.at(edges, start + size, -1)
-            left = np.cumsum(edges[:-1]) == 0
-            ends = np.concatenate([[0], np.cumsum(left)])[words.offsets]
-            kept = words.vocabulary.cast(pa.string()).take(pa.array(words.codes[left]))
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), kept), " ")
+            repeated = np.cumsum(edges[:-1]) > 0
+            removed = np.diff(np.concatenate([[0], np.cumsum(repeated)])[words.offsets])
             yield pa.record_batch({
-                "doc_id": block.column("doc_id"), "text": texts, "n_words": words.counts,
-                "n_removed": words.counts - np.diff(ends), **carried.of(block),
+                "doc_id": block.column("doc_id"), "text": without_words(block.column("text"), words, repeated).cast(pa.string()),
+                "n_words": words.counts, "n_removed": removed, **carried.of(block),
             })
 
     whole = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *carried.columns)

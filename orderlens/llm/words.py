@@ -129,6 +129,33 @@ def split_words(column: pa.Array, table: bytes = KEEP_CASE) -> Words:
     return Words(before[offsets], codes, encoded.dictionary)
 
 
+def without_words(column: pa.Array, words: Words, gone: np.ndarray) -> pa.Array:
+    """The texts without the words marked in ``gone`` and the white space behind them.
+
+    Everything else stays to the byte; nulls become empty texts.
+    """
+    texts = text_array(column)
+    if not gone.any():
+        return texts
+    offsets, data = text_bytes(texts)
+    offsets, data = offsets - offsets[0], data[offsets[0]:offsets[-1]]
+    space = np.isin(np.arange(256), list(WHITE_SPACE))[data]
+    begins = ~space
+    begins[1:] &= space[:-1]
+    inner = offsets[(offsets > 0) & (offsets < len(space))]
+    begins[inner] = ~space[inner]  # a text can begin right behind another one's last word
+    starts = np.flatnonzero(begins)
+    ends = np.append(starts[1:], len(space))
+    last = words.offsets[1:][words.counts > 0] - 1
+    ends[last] = offsets[1:][words.counts > 0]
+    edges = np.zeros(len(space) + 1, np.int8)
+    edges[starts[gone]] += 1
+    np.subtract.at(edges, ends[gone], 1)
+    kept = np.cumsum(edges[:-1], dtype=np.int8) == 0
+    before = np.concatenate([[0], np.cumsum(kept)])
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(before[offsets]), pa.py_buffer(data[kept]))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that all their bits look random."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm import similarity_join
+from orderlens.llm import repeated_passages, similarity_join
 from orderlens.llm.byte_network import new_network
 from orderlens.llm.components import connected_components
 from orderlens.llm.fingerprints import BINS, fingerprint_documents, likeness, with_next
@@ -84,7 +84,9 @@ def test_noise_is_rejected_and_running_text_kept(spark):
     assert kept == set(range(60))
 
 
-def test_passages_that_stand_earlier_are_removed(documents, texts):
+@pytest.mark.parametrize("in_shard", [4096, 1])
+def test_passages_that_stand_earlier_are_removed(documents, texts, monkeypatch, in_shard):
+    monkeypatch.setattr(repeated_passages, "MOST_IN_SHARD", in_shard)  # 1 leaves the windows of all shards to hashes
     first, all_words = {}, {i: _words(t) for i, t in texts.items()}
     for i, words in all_words.items():
         for j in range(len(words) - 19):
@@ -92,7 +94,9 @@ def test_passages_that_stand_earlier_are_removed(documents, texts):
     for row in remove_repeated_passages(documents, carry=["n_words"]).drop("n_words").collect():
         words = all_words[row["doc_id"]]
         gone = {j + k for j in range(len(words) - 19) if first[tuple(words[j:j + 20])] != (row["doc_id"], j) for k in range(20)}
-        assert row["text"] == " ".join(w for j, w in enumerate(words) if j not in gone)
+        parts = re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", texts[row["doc_id"]] or "")
+        lead = re.match(r"[\x20\x09-\x0D]*", texts[row["doc_id"]] or "")[0]
+        assert row["text"] == lead + "".join(part for j, part in enumerate(parts) if j not in gone)
         assert row["n_removed"] == len(gone)
 
 
