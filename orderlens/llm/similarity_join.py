@@ -346,7 +346,8 @@ def similar_documents(
     def with_sets(own: DataFrame, *carry: str) -> DataFrame:
         same = chosen["doc_id"].eqNullSafe(own["member_id"]) & (chosen["text_hash"] == own["member_hash"])
         schema = ", ".join(f"{name} {own.schema[name].dataType.simpleString()}" for name in carry)
-        return chosen.join(own, same).select("text", *carry).mapInArrow(sets_of, f"{schema}, shingles binary")
+        # always by a shuffle: memory and disk then grow alike at every size
+        return chosen.join(own.hint("merge"), same).select("text", *carry).mapInArrow(sets_of, f"{schema}, shingles binary")
 
     def compared(cells: DataFrame) -> DataFrame:
         return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(links_of, "a long, b long")
