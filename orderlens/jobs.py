@@ -13,17 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.plans import (
     conformance,
     customers,
+    effects,
     employees,
+    fulfilment,
     history,
     ingest,
     logistics,
     mart,
     models,
+    outlook,
     products,
     quality,
     reconciliation,
     returns,
     sales,
+    turning_points,
     views,
 )
 from orderlens.session import new_output_path, shared_folder
@@ -466,6 +470,12 @@ def publish_sales_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.publish_view(spark, "sales_mart", lines, f"{shared_folder(spark)}/marts")
 
 
+def publish_customer_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes all customer accounts with what sales staff ask about them as view ``customer_mart``."""
+    accounts = mart.customer_mart(load_tables(spark, base_dir), read_table(spark, base_dir, "order_returns"))
+    return views.publish_view(spark, "customer_mart", accounts, f"{shared_folder(spark)}/marts")
+
+
 # --- past reports, returns and reconciliation ---------------------------------
 
 def order_backlog_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -502,6 +512,33 @@ def revenue_variance_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconciliation.revenue_variance_report(load_tables(spark, base_dir))
 
 
+# --- fulfilment, waits and effects --------------------------------------------
+
+def backlog_fill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d, p = _read(spark, base_dir, "order_headers", "order_details", "products")
+    return fulfilment.backlog_fill_plan(h, d, p)
+
+
+def order_line_freight(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d = _read(spark, base_dir, "order_headers", "order_details")
+    return fulfilment.order_line_freight(h, d)
+
+
+def time_to_next_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    (h,) = _read(spark, base_dir, "order_headers")
+    return customers.time_to_next_order(h)
+
+
+def matched_discount_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d = _read(spark, base_dir, "order_headers", "order_details")
+    return effects.matched_discount_effect(h, d)
+
+
+def revenue_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d, c = _read(spark, base_dir, "order_headers", "order_details", "customer_accounts")
+    return turning_points.revenue_level_shifts(h, d, c)
+
+
 # --- streaming -------------------------------------------------------------
 
 # Each job runs until it has read all files there are. With ``state_dir`` it keeps
@@ -532,6 +569,17 @@ def stream_new_customer_alerts(spark: SparkSession, base_dir: str, state_dir: st
     return alerts.read()
 
 
+def stream_overdue_order_alerts(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Streams headers and keeps one alert per order not shipped by its required date."""
+    root = state_dir or new_output_path(spark, "stream_overdue_order_alerts")
+    watched = BatchTable(spark, f"{root}/orders", orders.WATCHED_SCHEMA, ["order_id"])
+    alerts = BatchTable(spark, f"{root}/alerts", orders.OVERDUE_SCHEMA, ["order_id"])
+    clock = BatchTable(spark, f"{root}/clock", orders.CLOCK_SCHEMA, ["name"])
+    stream = read_stream(spark, base_dir, "order_headers")
+    orders.alert_overdue_orders(stream, watched, alerts, clock, f"{root}/checkpoint").awaitTermination()
+    return alerts.read()
+
+
 def stream_monthly_revenue(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streams lines into revenue per order and returns the monthly revenue."""
     root = state_dir or new_output_path(spark, "stream_monthly_revenue")
@@ -577,6 +625,16 @@ def customer_lifetime_value_forecast(spark: SparkSession, base_dir: str) -> Data
     return models.customer_lifetime_value_forecast(h, d)
 
 
+def open_order_late_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    (h,) = _read(spark, base_dir, "order_headers")
+    return outlook.open_order_late_risk(h)
+
+
+def country_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d, c = _read(spark, base_dir, "order_headers", "order_details", "customer_accounts")
+    return outlook.country_revenue_forecast(h, d, c)
+
+
 def customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     h, d = _read(spark, base_dir, "order_headers", "order_details")
     return models.customer_features_as_of_latest(h, d)

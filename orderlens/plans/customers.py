@@ -497,3 +497,52 @@ SELECT CAST(date_trunc('month', start) AS DATE) AS return_month,
        CAST(sum(revenue) AS DECIMAL(38,8)) AS returned_revenue
 FROM r GROUP BY 1
 """
+
+
+def time_to_next_order(headers: DataFrame) -> DataFrame:
+    """How long customers take to order again, those still waiting included.
+
+    One row for each number of days after which someone ordered again:
+    ``open_waits`` lasted at least so long, ``reorders`` ended then, and
+    ``still_waiting`` is the Kaplan-Meier estimate of the share that lasts longer.
+    Each order starts a wait; a customer's last one goes on to the latest order
+    date. Orders of one day are counted together, so a busy customer has one row a
+    day, and the lengths are days within the data's time span.
+    """
+    orders = current_headers(headers)
+    by_day = (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.to_date("order_date").alias("_day")).agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    following = F.lead("_day").over(Window.partitionBy("customer_id").orderBy("_day"))
+    latest = F.to_date(orders.agg(F.max("order_date")).scalar())
+    wait = lambda days, ended, waits: F.struct(days.cast("int").alias("days"), ended.alias("ended"), waits.alias("waits"))
+    waits = by_day.withColumn("_next", following).select(F.explode(F.array(
+        wait(F.lit(0), F.lit(True), F.col("_orders") - 1),
+        wait(F.datediff(F.coalesce("_next", latest), "_day"), F.col("_next").isNotNull(), F.lit(1).cast("long")),
+    )).alias("w")).select("w.*")
+    lengths = waits.groupBy("days").agg(
+        F.sum("waits").alias("_waits"), F.coalesce(F.sum(F.when(F.col("ended"), F.col("waits"))), F.lit(0)).alias("reorders")
+    )
+    longest_first, shortest_first = Window.orderBy(F.col("days").desc()), Window.orderBy("days")
+    return (
+        lengths.withColumn("open_waits", F.sum("_waits").over(longest_first))
+        .where(F.col("reorders") > 0)
+        .withColumn("still_waiting", F.product(1 - F.col("reorders") / F.col("open_waits")).over(shortest_first))
+        .select("days", "open_waits", "reorders", "still_waiting").orderBy("days")
+    )
+
+
+TIME_TO_NEXT_ORDER_SQL = WITH_CURRENT + """,
+a AS (SELECT CAST(max(order_date) AS DATE) AS as_of FROM current_headers),
+n AS (SELECT CAST(order_date AS DATE) AS day,
+             lead(CAST(order_date AS DATE)) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS next_day
+      FROM current_headers WHERE customer_id IS NOT NULL),
+w AS (SELECT CAST(coalesce(next_day, as_of) - day AS INTEGER) AS days, next_day IS NOT NULL AS ended FROM n, a),
+c AS (SELECT days, count(*) AS waits, count(*) FILTER (WHERE ended) AS reorders FROM w GROUP BY days),
+o AS (SELECT days, CAST(sum(waits) OVER (ORDER BY days DESC) AS BIGINT) AS open_waits, reorders FROM c),
+r AS (SELECT * FROM o WHERE reorders > 0)
+SELECT days, open_waits, reorders,
+       (SELECT product(1 - b.reorders / b.open_waits) FROM r b WHERE b.days <= r.days) AS still_waiting
+FROM r ORDER BY days
+"""

@@ -1,4 +1,4 @@
-"""One clean table of order lines with the names and facts that dashboards show."""
+"""Clean tables of order lines and of customers, with the names and facts that dashboards show."""
 
 from __future__ import annotations
 
@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import day_gap
 from orderlens.plans.conformance import CONFORM_COUNTRIES_SQL, conform_countries
-from orderlens.plans.sql_blocks import WITH_JOINED
+from orderlens.plans.customers import (
+    CUSTOMER_LIFETIME_REVENUE_SQL,
+    INACTIVE_CUSTOMERS_SQL,
+    RFM_SEGMENTS_RECENT_FIRST_SQL,
+    customer_revenue,
+    inactive_customers,
+    rfm_segments,
+)
+from orderlens.plans.sql_blocks import WITH_CURRENT, WITH_JOINED
 from orderlens.sources import Tables, current_headers, priced_lines
 
 
@@ -66,3 +74,66 @@ LEFT JOIN shippers s ON s.shipper_id = j.ship_via
 LEFT JOIN products p ON p.product_id = j.product_id
 LEFT JOIN categories c ON c.category_id = p.category_id
 """
+
+
+def customer_mart(tables: Tables, returns: DataFrame) -> DataFrame:
+    """Every customer account with its segment, churn alert, revenue, credits and open orders.
+
+    No account is lost or repeated. ``last_order_date`` and ``is_inactive`` are NULL
+    for accounts without orders, ``segment`` and ``net_revenue`` for those without
+    order lines. Everything is summed per customer before it is joined.
+    """
+    accounts, headers, details = tables.customer_accounts, tables.order_headers, tables.order_details
+    countries = conform_countries(accounts, headers).select(
+        F.col("raw_country").alias("country"), "canonical_country"
+    )
+    orders = current_headers(headers)
+    activity = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"), F.count_if(F.col("shipped_date").isNull()).alias("open_orders"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    idle = inactive_customers(headers).select("customer_id", F.lit(True).alias("_idle"))
+    segments = rfm_segments(headers, details, recent_is_best=True).select("customer_id", "segment")
+    revenue = customer_revenue(headers, details)
+    returned = returns.dropDuplicates(["return_id"]).select("order_id", "line_no", "credit_amount")
+    credits = (
+        returned.join(details.select("order_id", "line_no"), ["order_id", "line_no"], "left_semi")
+        .groupBy("order_id").agg(F.sum("credit_amount").alias("_credit"))
+        .join(orders.select("order_id", "customer_id"), "order_id")
+        .groupBy("customer_id").agg(F.sum("_credit").alias("credited_amount"))
+    )
+    known = accounts.join(countries, "country", "left")
+    for facts in (activity, idle, segments, revenue, credits):
+        known = known.join(facts.where(F.col("customer_id").isNotNull()), "customer_id", "left")
+    none = F.lit(0).cast("bigint")
+    return known.select(
+        "customer_id", "company_name", "contact_name", "phone", F.col("canonical_country").alias("country"), "segment",
+        F.coalesce("order_count", none).alias("order_count"), F.coalesce("open_orders", none).alias("open_orders"),
+        "last_order_date", F.when(F.col("order_count").isNotNull(), F.coalesce("_idle", F.lit(False))).alias("is_inactive"),
+        F.col("net_revenue").cast("decimal(38,8)").alias("net_revenue"),
+        F.coalesce("credited_amount", F.lit(0)).cast("decimal(38,4)").alias("credited_amount"),
+    )
+
+
+CUSTOMER_MART_SQL = WITH_CURRENT + f""",
+countries AS ({CONFORM_COUNTRIES_SQL}),
+segments AS ({RFM_SEGMENTS_RECENT_FIRST_SQL}),
+revenue AS ({CUSTOMER_LIFETIME_REVENUE_SQL}),
+idle AS ({INACTIVE_CUSTOMERS_SQL}),
+activity AS (SELECT customer_id, count(*) AS order_count, count(*) FILTER (WHERE shipped_date IS NULL) AS open_orders,
+                    max(order_date) AS last_order_date FROM current_headers GROUP BY 1),
+credits AS (SELECT h.customer_id, sum(r.credit_amount) AS credited
+            FROM (SELECT DISTINCT * FROM order_returns) r JOIN current_headers h ON h.order_id = r.order_id
+            WHERE EXISTS (SELECT 1 FROM order_details d WHERE d.order_id = r.order_id AND d.line_no = r.line_no) GROUP BY 1)
+SELECT a.customer_id, a.company_name, a.contact_name, a.phone, c.canonical_country AS country, s.segment,
+       coalesce(o.order_count, 0) AS order_count, coalesce(o.open_orders, 0) AS open_orders, o.last_order_date,
+       CASE WHEN o.customer_id IS NOT NULL THEN i.customer_id IS NOT NULL END AS is_inactive,
+       CAST(r.net_revenue AS DECIMAL(38,8)) AS net_revenue, CAST(coalesce(k.credited, 0) AS DECIMAL(38,4)) AS credited_amount
+FROM customer_accounts a
+LEFT JOIN countries c ON c.raw_country = a.country
+LEFT JOIN activity o ON o.customer_id = a.customer_id
+LEFT JOIN idle i ON i.customer_id = a.customer_id
+LEFT JOIN segments s ON s.customer_id = a.customer_id
+LEFT JOIN revenue r ON r.customer_id = a.customer_id
+LEFT JOIN credits k ON k.customer_id = a.customer_id
+"""

@@ -101,3 +101,49 @@ def alert_new_customers(
         .trigger(availableNow=True)
         .start()
     )
+
+
+OVERDUE_SCHEMA = "order_id bigint, customer_id string, required_date timestamp_ntz, shipped_date timestamp_ntz"
+WATCHED_SCHEMA = OVERDUE_SCHEMA + ", extracted_at timestamp_ntz"
+CLOCK_SCHEMA = "name string, read_to timestamp_ntz"
+
+
+def alert_overdue_orders(
+    headers_stream: DataFrame, orders: BatchTable, alerts: BatchTable, clock: BatchTable, checkpoint: str
+) -> StreamingQuery:
+    """Start a query keeping one alert for every order not shipped by its required date.
+
+    The latest extraction time read so far tells the stream's time. Each batch moves
+    it on, and looks at two kinds of orders only: those in the batch, whose alert
+    may have to go, and those whose required date has passed meanwhile, with or
+    without a row of their own. ``clock`` keeps the time up to which alerts are
+    raised and moves last, so a batch that is run again after a failure misses none.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        orders.append(batch, F.col("row_version"))
+        before = clock.read().agg(F.max("read_to")).first()[0]
+        newest = batch.agg(F.max("extracted_at")).first()[0]
+        now = max(t for t in (before, newest) if t is not None)
+        passed = F.col("required_date") < F.lit(now)
+        if before is not None:
+            passed &= F.col("required_date") >= F.lit(before)
+        touched = batch.select("order_id").unionByName(orders.history().where(passed).select("order_id")).distinct()
+        late = F.col("shipped_date").isNull() | (F.col("shipped_date") > F.col("required_date"))
+        overdue = orders.read(of=touched).where((F.col("required_date") < F.lit(now)) & late)
+        alerts.append(overdue, batch_id, removed=touched)
+        clock.append(batch.sparkSession.createDataFrame([("orders", now)], CLOCK_SCHEMA), batch_id)
+
+    return (
+        headers_stream.writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+OVERDUE_ORDERS_SQL = WITH_CURRENT + """,
+t AS (SELECT max(extracted_at) AS now FROM order_headers)
+SELECT order_id, customer_id, required_date, shipped_date
+FROM current_headers, t WHERE required_date < now AND (shipped_date IS NULL OR shipped_date > required_date)
+"""
