@@ -21,8 +21,8 @@ KEPT_BITS = 8
 #: Bins tried for an empty one before it ranks all that are filled.
 PROBES = 8
 
-#: Sampled keys for each range of neighbouring rows.
-RANGE_SAMPLE = 50
+#: Borders of ranges that are compared with a key one by one.
+BORDERS_AT_ONCE = 100
 
 _VALUE_BITS = 64 - BIN_BITS
 _EMPTY = (1 << _VALUE_BITS) - 1
@@ -82,23 +82,38 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), (equal - chance) / (1 - chance))
 
 
-def with_next(rows: DataFrame, key: str, ranges: int = 200) -> DataFrame:
-    """Every row with the row after it in the order of ``key`` as the struct
-    ``next``; the last row is followed by the first.
+def range_of(key: Column, borders: list) -> Column:
+    """How many of the sorted ``borders`` are not above ``key``; none for a null.
 
-    The keys are cut into ranges, and the first row of each is also handed to
-    the range before, so no window spans more than one range. Nulls come first.
-    Rows with equal keys follow one another in no stated order.
+    Every hundredth border is looked at first, and then those up to the next one.
     """
-    # a sample picks the borders; any keys of the table would do
-    sample = rows.select(key).where(F.col(key).isNotNull()).orderBy(F.xxhash64(key)).limit(ranges * RANGE_SAMPLE)
-    heads = sorted({r[0] for r in sample.collect()})[RANGE_SAMPLE::RANGE_SAMPLE]
-    first = rows.select(key).orderBy(F.col(key).asc_nulls_first()).limit(1).collect()
-    bounds = F.array(*map(F.lit, heads)).cast(f"array<{rows.schema[key].dataType.simpleString()}>")
-    own = F.size(F.filter(bounds, lambda b: b <= F.col(key)))
+    upto = lambda some: F.size(F.filter(some, lambda border: border <= key))
+    every = F.array(*map(F.lit, borders))
+    rough = F.greatest(upto(F.array(*map(F.lit, borders[::BORDERS_AT_ONCE]))) - 1, F.lit(0)) * BORDERS_AT_ONCE
+    return _bound(rough, lambda start: start + upto(F.slice(every, start + 1, BORDERS_AT_ONCE))) if borders else F.lit(0)
+
+
+def with_next(rows: DataFrame, key: str, ranges: int | None = None) -> DataFrame:
+    """Every row with the row after it in the order of the number ``key`` as the
+    struct ``next``; the last row is followed by the first.
+
+    The keys are cut into ranges of like size, as many as Spark's shuffles have
+    partitions unless stated, and the first row of each is also handed to the range
+    before. So no window spans more than one range, and only their borders come to
+    the driver. Nulls come first. Rows with equal keys follow one another in no
+    stated order.
+    """
+    ranges = ranges or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = [i / ranges for i in range(1, ranges)] or [0.5]
+    borders, least, nulls = rows.select(
+        F.percentile_approx(key, cuts, 100 * ranges), F.min(key), F.count_if(F.col(key).isNull())
+    ).first()
+    # a border is the first key of its range, as long as it is one of the table's
+    heads = sorted(set(borders or []) - {least})
+    own = range_of(F.col(key), heads)
     place = lambda at, order: F.struct(at.cast("int").alias("at"), F.lit(order).alias("order"))
-    leads = F.when(F.coalesce(F.array_contains(bounds, F.col(key)), F.lit(False)), place(own - 1, 1))
-    closes = F.when(F.col(key).eqNullSafe(F.lit(first[0][0] if first else None)), place(F.lit(len(heads)), 2))
+    leads = F.when(F.coalesce(F.col(key).isin(heads), F.lit(False)), place(own - 1, 1))
+    closes = F.when(F.col(key).eqNullSafe(F.lit(None if nulls else least)), place(F.lit(len(heads)), 2))
     window = Window.partitionBy("_place.at").orderBy("_place.order", F.col(key).asc_nulls_first())
     return (
         rows.withColumn("_place", F.explode(F.array_compact(F.array(place(own, 0), leads, closes))))

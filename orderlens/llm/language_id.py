@@ -20,10 +20,10 @@ from orderlens.llm.byte_network import PADDING, ByteNetwork, cut_segments, train
 from orderlens.llm.carried import Carried
 from orderlens.llm.words import blocks
 
-#: Labelled documents for each language that the network learns from.
-SAMPLE_DOCUMENTS = 500
-#: Characters of each, from a place that differs by document.
-SAMPLE_CHARS = 400
+#: Labelled passages for each language that the network learns from.
+SAMPLE_PASSAGES = 500
+#: Characters of a passage; every document is a row of them from start to end.
+PASSAGE_CHARS = 400
 #: Segments labelled side by side.
 SIDE_BY_SIDE = 2048
 #: Bytes of text held as segments at once.
@@ -49,22 +49,34 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit a model to at most ``SAMPLE_DOCUMENTS`` documents of each language.
+    """Fit a model to ``SAMPLE_PASSAGES`` passages of each language.
 
-    Rows without a text or language are left out; with no rows left, the model
-    knows no language.
+    Any passage of any document can be among them, wherever it stands. A hash
+    decides, with a limit that follows from the number of a language's passages, so
+    the task that picks the sample gets about twice as many, however large the
+    corpus is. Rows without a text or language are left out; with no rows left, the
+    model knows no language.
     """
-    place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(doc_id), "text")
+    passages = F.ceil(F.length(text) / PASSAGE_CHARS).cast("int")
+    rows = labelled.where((F.length(text) > 0) & F.col(lang).isNotNull()).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), passages.alias("passages"), F.xxhash64(doc_id, text).alias("hash")
+    )
+    held = {r["lang"]: r["all"] for r in rows.groupBy("lang").agg(F.sum("passages").alias("all")).collect()}
+    if not held:
+        return LanguageModel([], None)
+    # hashes are even, so about twice the wanted number lies below the limit
+    limit = {name: int(2**63 * (min(1.0, (2 * SAMPLE_PASSAGES + 50) / count) * 2 - 1)) - 1 for name, count in held.items()}
+    limits = F.create_map(*(F.lit(x) for item in limit.items() for x in item))
+    order = lambda i: F.xxhash64("hash", i)
+    chosen = F.filter(F.sequence(F.lit(0), F.col("passages") - 1), lambda i: order(i) <= limits[F.col("lang")])
+    passage = lambda i: F.substring("text", i * PASSAGE_CHARS + 1, F.lit(PASSAGE_CHARS))
+    drawn = rows.select("lang", F.explode(F.transform(chosen, lambda i: F.struct(order(i).alias("order"), passage(i).alias("text")))).alias("p"))
+    first = Window.partitionBy("lang").orderBy("p.order", "p.text")
     sample = (
-        labelled.where((F.length(text) > 0) & F.col(lang).isNotNull())
-        .select(F.col(lang).alias("lang"), F.substring(text, place, F.lit(SAMPLE_CHARS)).alias("text"), F.col(doc_id))
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_DOCUMENTS)
-        .select("lang", "text").orderBy("lang", "text").collect()
+        drawn.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= SAMPLE_PASSAGES)
+        .select("lang", "p.text").orderBy("lang", "text").collect()
     )
     languages = sorted({row["lang"] for row in sample})
-    if not languages:
-        return LanguageModel([], None)
     segments, ends = cut_segments([row["text"].encode() for row in sample])
     classes = np.repeat([languages.index(row["lang"]) for row in sample], np.diff(ends))
     return LanguageModel(languages, train_network(segments, classes, len(languages)))

@@ -99,16 +99,14 @@ def perplexity_bands(documents: DataFrame, model: SpellingModel) -> dict[str | N
             })
 
     measured = stored(documents.select("lang", "text").mapInArrow(surprise, "lang string, n_words long, surprise double"), "surprise")
-    middle = measured.groupBy(F.col("lang").alias("group")).agg(F.percentile_approx("surprise", 0.5, 10000).alias("middle"))
+    by_language = measured.groupBy("lang")
+    # one entry for each language
+    middles = {r[0]: r[1] for r in by_language.agg(F.percentile_approx("surprise", 0.5, 10000)).collect()}
+    named = F.create_map(*(F.lit(x) for lang, middle in middles.items() if lang is not None for x in (lang, middle)))
+    middle = F.when(F.col("lang").isNull(), F.lit(middles.get(None))).otherwise(F.try_element_at(named.cast("map<string,double>"), "lang"))
     stretch = F.greatest(F.lit(1.0), F.sqrt(F.lit(float(STEADY_WORDS)) / F.col("n_words")))
-    off = F.abs(F.col("surprise") - F.col("middle")) / stretch
-    spreads = (
-        measured.join(middle, F.col("lang").eqNullSafe(F.col("group")))
-        .groupBy("group", "middle").agg(F.percentile_approx(off, 0.5, 10000).alias("spread"))
-    )
-    return {  # one entry for each language
-        row["group"]: (row["middle"], max(LEAST_SPREAD, 1.4826 * row["spread"])) for row in spreads.collect()
-    }
+    spreads = by_language.agg(F.percentile_approx(F.abs(F.col("surprise") - middle) / stretch, 0.5, 10000).alias("spread"))
+    return {r["lang"]: (middles[r["lang"]], max(LEAST_SPREAD, 1.4826 * r["spread"])) for r in spreads.collect()}
 
 
 def judge_quality(

@@ -34,11 +34,17 @@ def host_and_path(url):
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def candidate_rules(host: str, path: str, lengths: list[int]) -> list[str]:
-    """All list entries that would fit, the longest first, with longer hosts before shorter."""
-    labels = host.split(".")
-    hosts = [".".join(labels[i:]) for i in range(len(labels))] if host else []
-    found = [(h, path[:n]) for h in hosts for n in lengths if n <= len(path)]
+def candidate_rules(host: str, path: str, shapes: list[tuple[int, int]]) -> list[str]:
+    """All list entries that would fit, the longest first, with longer hosts before shorter.
+
+    ``shapes`` has the number of host labels and path characters of every entry of
+    the lists, so a host of very many labels has no more candidates than another.
+    """
+    parts = host.rsplit(".", max((labels for labels, _ in shapes), default=0))
+    found = [
+        (".".join(parts[-labels:]), path[:size]) for labels, size in shapes
+        if host and labels <= len(parts) and size <= len(path)
+    ]
     found.sort(key=lambda r: (-len(r[0]) - len(r[1]), -len(r[0])))
     return [h + p for h, p in found]
 
@@ -57,7 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url
     ignored; an empty table gives an empty result.
     """
     spark = pages.sparkSession
-    lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect())
+    labels = F.size(F.split("host", r"\."))
+    shapes = [tuple(r) for r in rules.select(labels, F.length("path")).distinct().collect()]
     host, path = host_and_path(url)
     found = stored(
         pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path")), "page_addresses"
@@ -67,7 +74,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url
         for batch in batches:
             keys = {
                 _key(rule) for h, p in set(zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()))
-                for rule in candidate_rules(h, p, lengths)
+                for rule in candidate_rules(h, p, shapes)
             }
             yield pa.record_batch({"key": np.fromiter(keys, np.uint64, len(keys)).view(np.int64)})
 
@@ -84,7 +91,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url
         # a listed key that no page has needs no place in the filters
         listed = listed.join(universe, "key", "left_semi")
         cascade = stored(build_cascade(universe.withColumn("listed", F.lit(False)).unionByName(listed), size), "url_cascade")
-        found = _look_up(found, cascade, shard_count(size), lengths, verdict)
+        found = _look_up(found, cascade, shard_count(size), shapes, verdict)
     longest = F.greatest(F.length("allow"), F.length("block"))
     blocked = F.coalesce(F.length("block") == longest, F.lit(False))
     return found.select(
@@ -93,7 +100,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, page_id: str = "page_id", url
     )
 
 
-def _look_up(found: DataFrame, cascade: DataFrame, shards: int, lengths: list[int], name: str) -> DataFrame:
+def _look_up(found: DataFrame, cascade: DataFrame, shards: int, shapes: list[tuple[int, int]], name: str) -> DataFrame:
     """Add the longest listed candidate of every row as column ``name``."""
     spark = found.sparkSession
     found = found.withColumn(name, F.lit(None).cast("string"))
@@ -119,7 +126,7 @@ def _look_up(found: DataFrame, cascade: DataFrame, shards: int, lengths: list[in
             for batch in batches:
                 best = batch.column(name).to_pylist()
                 rules = [
-                    candidate_rules(h, p, lengths)
+                    candidate_rules(h, p, shapes)
                     for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())
                 ]
                 flat = [(i, rule) for i, own in enumerate(rules) for rule in own]

@@ -15,7 +15,7 @@ from orderlens.llm.byte_network import new_network
 from orderlens.llm.components import connected_components
 from orderlens.llm.fingerprints import BINS, fingerprint_documents, likeness, with_next
 from orderlens.llm.language_id import UNKNOWN, identify_languages, learn_languages
-from orderlens.llm.license_scan import CITATIONS, scan_licenses
+from orderlens.llm.license_scan import CITATIONS, LICENSE_TEXTS, scan_licenses
 from orderlens.llm.quality import judge_quality
 from orderlens.llm.repeated_passages import remove_repeated_passages
 from orderlens.llm.similarity_join import similar_documents
@@ -218,3 +218,33 @@ def test_every_place_of_a_license_citation(spark):
 ])
 def test_an_empty_table_gives_an_empty_result(nothing, operator):
     assert operator(nothing).count() == 0
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 250])
+def test_every_row_meets_the_next_one(spark, ranges):
+    keys = [None, *random.Random(1).sample(range(-10**12, 10**12), 600)]
+    for own in (keys, keys[1:], keys[1:2], [None]):
+        rows = with_next(spark.createDataFrame([(k,) for k in own], "k long").repartition(3), "k", ranges).collect()
+        order = sorted(own, key=lambda k: (k is not None, k))
+        assert {r["k"]: r["next"]["k"] for r in rows} == dict(zip(order, order[1:] + order[:1])) and len(rows) == len(own)
+
+
+def test_licenses_are_found_from_any_paragraph(spark):
+    rng = random.Random(6)
+    noise = lambda n: [rng.choice(["mit", "license", "the", "public", "software", "general", "x"]) for _ in range(n)]
+    texts = {}
+    for i, template in enumerate(LICENSE_TEXTS):
+        words = template.words
+        phrase = template.phrase.split()
+        at = next(j for j in range(len(words)) if words[j:j + len(phrase)] == phrase)
+        if len(words) >= 10 and len(words) > len(phrase):  # one word outside the key phrase is another
+            words[next(j for j in range(len(words)) if not at <= j < at + len(phrase))] = "other"
+        texts[i] = " ".join(noise(30) + words + noise(30))
+    texts |= {100 + i: " ".join(noise(3000)) for i in range(3)}
+    rows = scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2)).collect()
+    cited = [(c.label, c.words) for c in CITATIONS]
+    for row in rows:
+        words, found = texts[row["doc_id"]].split(), [(m["label"], m["start"]) for m in row["matches"] if m["template"] < len(CITATIONS)]
+        assert found == [(label, i) for i in range(len(words)) for label, own in cited if words[i:i + len(own)] == own]
+        if row["doc_id"] < 100:
+            assert LICENSE_TEXTS[row["doc_id"]].label in {m["label"] for m in row["matches"] if m["template"] >= len(CITATIONS)}
