@@ -581,12 +581,14 @@ def stream_overdue_order_alerts(spark: SparkSession, base_dir: str, state_dir: s
 
 
 def stream_monthly_revenue(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Streams lines into revenue per order and returns the monthly revenue."""
+    """Streams lines into revenue per order and keeps the monthly revenue in a table of its own."""
     root = state_dir or new_output_path(spark, "stream_monthly_revenue")
     totals = BatchTable(spark, f"{root}/order_revenue", revenue.ORDER_REVENUE_SCHEMA, ["order_id"])
     updates = revenue.order_revenue_updates(read_stream(spark, base_dir, "order_details"))
     revenue.run_into_table(updates, totals, f"{root}/checkpoint").awaitTermination()
-    return revenue.monthly_revenue_of(totals.read(), read_table(spark, base_dir, "order_headers"))
+    months = BatchTable(spark, f"{root}/monthly_revenue", revenue.MONTHLY_REVENUE_SCHEMA, ["order_year", "order_month"])
+    months.replace(revenue.monthly_revenue_of(totals.read(), read_table(spark, base_dir, "order_headers")))
+    return months.read()
 
 
 def stream_product_units_sliding_week(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -601,9 +603,12 @@ def stream_product_units_sliding_week(spark: SparkSession, base_dir: str, state_
 def stream_daily_revenue_watermarked(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streams lines into daily revenue closed by a two-day lateness watermark."""
     root = state_dir or new_output_path(spark, "stream_daily_revenue_watermarked")
+    waiting = BatchTable(spark, f"{root}/waiting", revenue.WAITING_LINE_SCHEMA, ["order_id", "line_no"])
+    lines, headers = read_stream(spark, base_dir, "order_details"), read_table(spark, base_dir, "order_headers")
+    revenue.date_lines(lines, headers, f"{root}/dated", waiting, f"{root}/dating").awaitTermination()
     days = BatchTable(spark, f"{root}/days", revenue.DAILY_REVENUE_SCHEMA, ["order_day"])
-    headers = read_table(spark, base_dir, "order_headers")
-    updates = revenue.daily_revenue_watermarked(read_stream(spark, base_dir, "order_details"), headers)
+    dated = spark.readStream.schema(revenue.DATED_LINE_SCHEMA).parquet(f"{root}/dated")
+    updates = revenue.daily_revenue_watermarked(dated)
     revenue.run_into_table(updates, days, f"{root}/checkpoint", output_mode="append").awaitTermination()
     return days.read()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
@@ -131,13 +132,18 @@ def category_revenue(details: DataFrame, products: DataFrame, categories: DataFr
     return revenue.join(_named_categories(products, categories), "product_id")
 
 
-def category_share(details: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Revenue mix by category; shares of the output total sum to 1.
+def category_share(
+    details: DataFrame, products: DataFrame, categories: DataFrame, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Revenue mix by category, or by the categories ``names``; shares of the output
+    total sum to 1.
 
     Lines are summed per product before the category join, so the join is at
     product grain. Categories are a small dimension, so the total over them is
     a bounded window.
     """
+    if names is not None:
+        categories = categories.where(F.col("category_name").isin(list(names)))
     per_category = (
         category_revenue(details, products, categories)
         .groupBy("category_name")

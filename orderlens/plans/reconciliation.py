@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from orderlens.plans.products import (
 from orderlens.plans.quality import TOTAL_NET_REVENUE_SQL, total_net_revenue
 from orderlens.plans.sales import MONTHLY_REVENUE_SQL, REGIONAL_TURNOVER_SQL, monthly_revenue, regional_turnover
 from orderlens.plans.sql_blocks import CURRENT_HEADERS, LINES
+from orderlens.session import durable
 from orderlens.sources import Tables, current_headers, distinct_lines, order_totals
 
 MONEY_SUM = "decimal(38,8)"
@@ -70,9 +72,13 @@ def revenue_variance_report(tables: Tables) -> DataFrame:
     """Revenue of every published report against the total over all lines.
 
     The reports themselves are run and summed; the lines that they leave out
-    are counted apart, so the two explain each other.
+    are counted apart, so the two explain each other. They all start from current
+    headers and distinct lines that are found once.
     """
-    headers, details = tables.order_headers, tables.order_details
+    needed = ["order_id", "order_date", "customer_id", "employee_id", "ship_country", "row_version"]
+    headers = durable(current_headers(tables.order_headers).select(needed))
+    details = durable(distinct_lines(tables.order_details))
+    tables = replace(tables, order_headers=headers, order_details=details)
     reports = {
         "monthly_revenue": monthly_revenue(headers, details),
         "regional_turnover": regional_turnover(headers, details),

@@ -317,9 +317,10 @@ def order_size_classes_approx(details: DataFrame, k: float = 1.5, accuracy: int
 
     ``percentile_approx`` keeps a mergeable sketch per partition, so the quartiles
     cost one pass with no sort; with ``accuracy`` 10,000 each quartile is an
-    actual amount whose rank is within 0.0001 n of the exact position.
+    actual amount whose rank is within 0.0001 n of the exact position. Amounts are
+    summed once, for the quartiles and the result.
     """
-    amounts = order_totals(details).select("order_id", "order_amount")
+    amounts = durable(order_totals(details).select("order_id", "order_amount"))
     row = amounts.agg(
         F.percentile_approx("order_amount", [0.25, 0.75], accuracy).alias("q")
     ).first()

@@ -8,7 +8,9 @@ the batch daily revenue.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -20,8 +22,6 @@ from pyspark.sql import functions as F
 from orderlens import jobs
 from orderlens.plans import models, sales
 from orderlens.sources import read_table
-from orderlens.sources.batch_table import BatchTable
-from orderlens.sources.streams import read_stream
 from orderlens.streaming import revenue
 from tests.support import differences, duckdb_over
 
@@ -277,15 +277,13 @@ def test_watermarked_daily_revenue_closes_days_and_drops_late_rows(spark, data_r
     headers = read_table(spark, str(base), "order_headers")
     lines = pq.read_table(str(base / "order_details.parquet"))
     pq.write_table(lines, incoming / "order_details-000.parquet")
-    table = BatchTable(spark, str(scratch_dir / "daily"), revenue.DAILY_REVENUE_SCHEMA, ["order_day"])
-    checkpoint = str(scratch_dir / "daily_ck")
+    pq.write_table(pq.read_table(str(base / "order_headers.parquet")), incoming / "order_headers.parquet")
 
     def run():
-        updates = revenue.daily_revenue_watermarked(read_stream(spark, str(incoming), "order_details"), headers)
-        revenue.run_into_table(updates, table, checkpoint, output_mode="append").awaitTermination()
+        days = jobs.stream_daily_revenue_watermarked(spark, str(incoming), str(scratch_dir / "daily"))
+        return {r["order_day"]: r["net_revenue"] for r in days.collect()}
 
-    run()
-    first = {r["order_day"]: r["net_revenue"] for r in table.read().collect()}
+    first = run()
     daily = {
         r["order_day"]: r["net_revenue"]
         for r in sales.daily_revenue_moving_average(headers, read_table(spark, str(base), "order_details"))
@@ -298,9 +296,35 @@ def test_watermarked_daily_revenue_closes_days_and_drops_late_rows(spark, data_r
     assert set(daily) - set(first) == {d for d in daily if d > max(first)}
     # the same lines again, now far behind the watermark: dropped, nothing changes
     pq.write_table(lines, incoming / "order_details-001.parquet")
-    run()
-    again = {r["order_day"]: r["net_revenue"] for r in table.read().collect()}
-    assert again == first
+    assert run() == first
+
+
+def test_watermarked_daily_revenue_waits_for_late_headers(spark, data_root, scratch_dir):
+    folder, state = str(scratch_dir / "late_header_days"), str(scratch_dir / "late_header_state")
+    headers, lines = (read_table(spark, str(data_root / "sf0.001"), t) for t in ("order_headers", "order_details"))
+    early = F.col("order_date") < "2020-01-01"
+    lines.write.parquet(f"{folder}/order_details.parquet")
+    for part in (early, ~early):  # lines of the second part come a run before their headers
+        headers.where(part).write.mode("append").parquet(f"{folder}/order_headers.parquet")
+        got = jobs.stream_daily_revenue_watermarked(spark, folder, state).collect()
+    assert differences(got, jobs.stream_daily_revenue_watermarked(spark, str(data_root / "sf0.001")).collect()) is None
+
+
+def test_recommendations_learn_what_follows_a_product(spark):
+    """Made-up orders: whoever bought product 1 buys product 2 next, and all else is chance."""
+    rng, headers, lines = random.Random(3), [], []
+    for i in range(6000):
+        customer, before = i % 600, lines[i - 600][2] if i >= 600 else 0
+        product = 2 if before == 1 else rng.choice([1, *range(3, 40)])
+        headers.append((i, f"C{customer}", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)))
+        lines.append((i, 1, product))
+    found = models.product_recommendations(
+        spark.createDataFrame(headers, "order_id long, customer_id string, order_date timestamp_ntz").withColumn("row_version", F.lit(1)),
+        spark.createDataFrame(lines, "order_id long, line_no int, product_id long"),
+        spark.createDataFrame([(p, False) for p in range(1, 40)], "product_id long, discontinued boolean"), recent_orders=1,
+    ).where("position = 1").collect()
+    last = {f"C{i % 600}": lines[i][2] for i in range(5400, 6000)}
+    assert len(found) == 600 and all(r["product_id"] == 2 for r in found if last[r["customer_id"]] == 1)
 
 
 def test_table_reads_back_what_the_stream_wrote(spark, data_root):

@@ -199,6 +199,8 @@ def test_category_share(t):
     same(rows(products.category_share(t["order_details"], t["products"], t["categories"]),
               "category_name", "net_revenue", "revenue_share"),
          [("Sweets", 1156, 0.6796), ("Drinks", 275, 0.1617), ("Dairy", 270, 0.1587)])
+    same(rows(products.category_share(t["order_details"], t["products"], t["categories"], ["Drinks", "Dairy"]),
+              "category_name", "net_revenue", "revenue_share"), [("Drinks", 275, 0.5046), ("Dairy", 270, 0.4954)])
 
 
 def test_empty_tables(spark):
