@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import (
+    assortment,
     conformance,
     customers,
     effects,
@@ -19,6 +20,7 @@ from orderlens.plans import (
     history,
     ingest,
     logistics,
+    loyalty,
     mart,
     models,
     outlook,
@@ -529,6 +531,23 @@ def time_to_next_order(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.time_to_next_order(h)
 
 
+def customers_shared_between_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes a sketch of every month's customers and compares months by them alone."""
+    (h,) = _read(spark, base_dir, "order_headers")
+    sketches = ingest.write_table(loyalty.monthly_customer_sketches(h), new_output_path(spark, "customer_sketches"))
+    return loyalty.customers_shared_between_months(sketches)
+
+
+def purchase_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    h, d = _read(spark, base_dir, "order_headers", "order_details")
+    return loyalty.purchase_sequences(h, d)
+
+
+def product_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    (d,) = _read(spark, base_dir, "order_details")
+    return assortment.product_groups(d)
+
+
 def matched_discount_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     h, d = _read(spark, base_dir, "order_headers", "order_details")
     return effects.matched_discount_effect(h, d)
