@@ -17,11 +17,15 @@ FIXED_HEADERS = (
     "proxy-authenticate", "proxy-authorization", "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade",
 )
 
+#: Port 80 of http and 443 of https addresses, which mean the same as none.
+DEFAULT_PORT = r"^(?i)(http://[^/?]*):80(?=[/?]|$)|^(https://[^/?]*):443(?=[/?]|$)"
+
 
 def canonical_url(url: Column) -> Column:
-    """Without scheme, fragment, default port and ``www.``, the host lower-cased."""
-    rest = F.regexp_replace(F.regexp_replace(url, "#.*$", ""), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
-    host = F.regexp_replace(F.lower(F.regexp_extract(rest, r"^([^/?]*)", 1)), r"^www\.|:(80|443)$", "")
+    """Without scheme, fragment, ``www.`` and the scheme's default port, the host lower-cased."""
+    plain = F.regexp_replace(F.regexp_replace(url, "#.*$", ""), DEFAULT_PORT, "$1$2")
+    rest = F.regexp_replace(plain, r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
+    host = F.regexp_replace(F.lower(F.regexp_extract(rest, r"^([^/?]*)", 1)), r"^www\.", "")
     path = F.regexp_extract(rest, r"^[^/?]*(.*)$", 1)
     return F.concat(host, F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path)))
 

@@ -71,7 +71,9 @@ def test_quality_measures_match_a_plain_count(documents, texts):
         assert (row["n_words"], row["word_chars"], row["n_dup_lines"], row["n_repeat_words"]) == (
             len(words), sum(map(len, words)), again, len(repeated)
         )
-        assert not (row["kept"] and row["base_failed"])
+        assert row["n_symbols"] == sum(c in "#*$%&|<>" for c in text)
+        assert row["base_failed"] == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+        assert row["kept"] == (not row["base_failed"] and row["lower"] <= row["perplexity"] <= row["upper"])
 
 
 def test_noise_is_rejected_and_running_text_kept(spark):

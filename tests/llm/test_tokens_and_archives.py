@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import random
+import re
 from datetime import datetime
 
 import numpy as np
@@ -10,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from orderlens.llm import queries
 from orderlens.llm.filter_cascade import build_levels, listed_in
 from orderlens.llm.packing import pack, pack_documents
 from orderlens.llm.queries import URL_RULES, word_tokenizer
@@ -91,6 +95,67 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {h["name"]: h["value"] for h in got["r1"]["headers"]} == {"ETag": "W/t1", "Content-Length": "a1", "Date": "r1"}
 
 
+def _address(url):
+    scheme, host, rest = re.match(r"(\w+)://([^/?#]*)([^#]*)", url).groups()
+    host = host.lower().removesuffix({"http": ":80", "https": ":443"}[scheme]).removeprefix("www.")
+    return host + (rest if rest.startswith("/") else "/" + rest)
+
+
+def test_revisits_match_a_search_through_all_records(spark):
+    """Made-up captures of a few addresses, many at one time."""
+    rng = random.Random(5)
+    hosts = ["http://www.a.org", "https://A.org:443", "http://a.org:443", "https://a.org", "http://a.org:80"]
+    records = []
+    for i in range(500):
+        headers = [(name, value) for name, value in (("ETag", rng.choice("tu")), ("Last-Modified", rng.choice("vw")), ("X", str(i))) if rng.random() < 0.6]
+        records.append((f"r{i:03}", rng.choice(hosts) + rng.choice(["", "/", "/p?q", "?q", "/p#f"]), datetime(2024, 1, 1, rng.randrange(9), rng.choice([0, 30])),
+                        rng.choice(["response", "revisit"]), headers or None, rng.choice([None, "d", "e"]), "clashing"))
+    expected = {}
+    for name, url, at, kind, headers, digest, _ in records:
+        if kind == "revisit":
+            earlier = [r for r in records if r[3] == "response" and r[2] < at and _address(r[1]) == _address(url)]
+            found, state = max(earlier, key=lambda r: (r[2], r[0]), default=None), "missing"
+            if found:
+                own, other = dict(headers or []), dict(found[4] or [])
+                pairs = [(own.get("ETag"), other.get("ETag")), (own.get("Last-Modified"), other.get("Last-Modified")), (digest, found[5])]
+                shared = next((p for p in pairs if None not in p), None)
+                state = "unverified" if not shared else "resolved" if shared[0] == shared[1] else "changed"
+            taken = state in ("resolved", "unverified")
+            merged = {**dict(found[4] or []), **dict(headers or [])} if taken else dict(headers or [])
+            expected[name] = (state, found[0] if taken else None, merged, (found[5] or digest) if taken else digest)
+    schema = ("record_id string, url string, captured_at timestamp, kind string, headers array<struct<name:string,value:string>>, "
+              "payload_digest string, state string")
+    table = spark.createDataFrame(records, schema)
+    got = {r["record_id"]: (r["state"], r["response_id"], {h["name"]: h["value"] for h in r["headers"]}, r["payload_digest"])
+           for r in resolve_revisits(table).collect()}
+    assert got == expected
+    assert resolve_revisits(table.limit(0)).collect() == []
+
+
+def test_packing_and_encoding_take_odd_tables(spark):
+    schema = "doc_id long, text string, ids string, start string, sequence_id string"
+    rows = spark.createDataFrame([(1, "same text", "x", "y", "z")] * 3 + [(None, None, None, None, None), (None, "no id", "", "", "")], schema)
+    packed = pack_documents(rows, word_tokenizer(), 1).collect()
+    assert sorted((r["doc_id"] or 0, r["start"], r["length"] == r["doc_tokens"]) for r in packed) == [(0, 0, True)] * 2 + [(1, 0, True)] * 3
+    places = sorted((r["sequence_id"], r["offset"], r["length"]) for r in packed)
+    assert all(b[1] == a[1] + a[2] for a, b in zip(places, places[1:]) if a[0] == b[0])
+    assert pack_documents(rows.limit(0), word_tokenizer(), 1).collect() == []
+    assert decode_documents(encode_documents(rows.limit(0), word_tokenizer()), word_tokenizer()).collect() == []
+
+
+def test_fingerprint_digests_are_those_of_the_edited_texts(spark, tmp_path):
+    rng = random.Random(9)
+    texts = {i: rng.choice([None, "", "é" * rng.randrange(9), " ".join(rng.choice("abcdefgh") for _ in range(rng.randrange(90)))]) for i in rng.sample(range(999), 60)}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    order = sorted(texts)
+    for row in queries.fingerprint_likeness(spark, str(tmp_path)).collect():
+        own, after = (texts[i] or "" for i in (row["doc_id"], order[(order.index(row["doc_id"]) + 1) % len(order)]))
+        edited = own[:len(own) - len(own) // 4] + after[:len(own) // 4]
+        assert (row["n_chars"], row["edited_sha256"]) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
+        assert 0 <= row["near_edited"] <= 1 and 0 <= row["near_next"] <= 1
+        assert edited != own or (row["fingerprint"], row["near_edited"]) == (row["edited_fingerprint"], 1)
+
+
 def test_the_pipeline_packs_what_its_stages_keep(spark, data_root):
     folder = f"{data_root}/sf0.001"
     packed = corpus_pipeline.run(spark, folder)
@@ -103,6 +168,7 @@ def test_stages_take_documents_with_odd_rows_and_clashing_columns(spark):
     rows = [(1, text, "aa", "s", 9, 5), (1, text, "aa", "s", 9, 5), (2, None, None, None, None, None), (3, text + " end", None, "s", 9, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, n_words int")
     for table in (docs, docs.limit(0)):
+        corpus_pipeline.pack_for_training(spark, table, "").collect()
         for name, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, table, "").columns == docs.columns
             stage(spark, table, "").collect()
