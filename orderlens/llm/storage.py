@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+import atexit
+
 from pyspark.sql import DataFrame
 
 from orderlens.session import new_output_path
 
+#: The tables written by this process, each with the file system that holds it.
+_written: list[tuple] = []
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 
     Later steps then start from the written rows: nothing is computed twice,
-    and a lost executor costs only the tasks it was running.
+    and a lost executor costs only the tasks it was running. The table is deleted
+    when the process ends, as DataFrames may read it until then.
     """
-    path = new_output_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    folder = new_output_path(spark, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    _written.append((path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path))
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+@atexit.register
+def delete_stored() -> None:
+    """Delete the tables that :func:`stored` wrote in this process."""
+    while _written:
+        files, path = _written.pop()
+        files.delete(path, True)
