@@ -124,7 +124,9 @@ def alert_overdue_orders(
         orders.append(batch, F.col("row_version"))
         before = clock.read().agg(F.max("read_to")).first()[0]
         newest = batch.agg(F.max("extracted_at")).first()[0]
-        now = max(t for t in (before, newest) if t is not None)
+        if newest is None:
+            return
+        now = newest if before is None else max(before, newest)
         passed = F.col("required_date") < F.lit(now)
         if before is not None:
             passed &= F.col("required_date") >= F.lit(before)

@@ -157,3 +157,17 @@ def test_country_forecast_beats_last_year(spark, data_root):
         own += abs(row["expected_revenue"] - actual)
         plain += abs(months.get((row["country"], month - 12), 0.0) - actual)
     assert 0 < own < 0.9 * plain
+
+
+def test_empty_tables_give_empty_results(spark, scratch_dir):
+    folder = str(scratch_dir / "no_rows")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    for job in (
+        jobs.backlog_fill_plan, jobs.order_line_freight, jobs.time_to_next_order, jobs.matched_discount_effect,
+        jobs.revenue_level_shifts, jobs.open_order_late_risk, jobs.country_revenue_forecast, jobs.stream_overdue_order_alerts,
+        jobs.publish_customer_mart, jobs.customers_shared_between_months, jobs.purchase_sequences, jobs.product_groups,
+        jobs.product_recommendations, jobs.stream_daily_revenue_watermarked, jobs.stream_monthly_revenue, jobs.revenue_variance_report,
+    ):
+        rows = job(spark, folder).collect()
+        assert rows == [] or job is jobs.revenue_variance_report, job.__name__
