@@ -26,8 +26,8 @@ from pyspark.sql.types import StringType, StructType
 from orderlens.llm.places import placed_within
 from orderlens.llm.storage import stored
 
-#: Levels of the binary tree in one record: at most 4096 children.
-LEVELS = 12
+#: Levels of the binary tree in one record: at most 1024 children.
+LEVELS = 10
 
 def digest_of(*fields: Column) -> Column:
     """SHA-256 of the fields, each as ``bytes:value``, or ``-`` for a null."""

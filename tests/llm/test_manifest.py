@@ -30,7 +30,7 @@ def _proofs(leaves):
     return leaves[0], ways
 
 
-@pytest.mark.parametrize("levels", [2, 12])
+@pytest.mark.parametrize("levels", [2, 10])
 def test_proofs_match_plain_trees(spark, monkeypatch, levels):
     monkeypatch.setattr(manifests, "LEVELS", levels)
     sizes = {None: 5, "": 1, "a": 37, "b": 2, "é": 16, "Z": 17}
