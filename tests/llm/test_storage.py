@@ -28,3 +28,28 @@ def test_tables_are_deleted_at_the_end(tmp_path):
         assert done.returncode == 0 and "Traceback" not in done.stderr, done.stderr
         assert [p.name for p in (folder / "numbers").iterdir()] == ["of-another-run"]
         assert list((folder / "again").iterdir()) == []
+
+
+SHUFFLES = """
+import sys
+from pathlib import Path
+from time import sleep
+from orderlens.llm.storage import stored
+from orderlens.session import build_session
+
+local = Path(sys.argv[1]) / "local"
+spark = build_session(master="local[1]", **{"spark.checkpoint.dir": sys.argv[1], "spark.local.dir": str(local)})
+assert stored(spark.range(1000).repartition(3, "id"), "numbers").count() == 1000
+for _ in range(50):  # files are deleted in the background
+    left = [p.name for p in local.rglob("shuffle_0_*.data")]
+    if not left:
+        break
+    sleep(0.2)
+assert not left, left
+"""
+
+
+def test_shuffle_files_go_once_the_rows_are_written(tmp_path):
+    root = str(Path(__file__).resolve().parents[2])
+    done = subprocess.run([sys.executable, "-c", SHUFFLES, str(tmp_path)], env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr
