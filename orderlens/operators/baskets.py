@@ -2,30 +2,41 @@
 
 A basket is the set of distinct products on one order's lines. Pair counts are
 built by a self-join on the order id after reducing lines to one row per
-(order, product); adaptive execution splits orders whose baskets are
-unusually large across tasks (skew join). Association rules prune products
+(order, product). A task holds far more pairs than it reads lines, so orders are
+dealt over as many tasks as there are lines for. Association rules prune products
 below the pair threshold before pairing (the a-priori property: a pair cannot
 be more frequent than either product).
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Order lines that one task pairs at most, if orders are of like size.
+LINES_PER_TASK = 250_000
+
+
+def pairing_tasks(details: DataFrame) -> int:
+    """Tasks over which to deal orders for pairing, so that one's memory does not grow with ``details``."""
+    return max(details.sparkSession.sparkContext.defaultParallelism, math.ceil(details.count() / LINES_PER_TASK))
+
 
 def order_products(lines: DataFrame) -> DataFrame:
     """One row per (order_id, product_id) with the number of lines holding it."""
     return lines.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def line_pair_counts(lines: DataFrame) -> DataFrame:
-    """Pairs of lines of one order with different products, counted per product pair.
+def line_pair_counts(lines: DataFrame, tasks: int) -> DataFrame:
+    """Pairs of lines of one order with different products, counted per product pair
+    by ``tasks`` tasks.
 
     product_a < product_b. A product on two lines of an order counts twice with
     each partner: the count per order is the product of the two line counts.
     """
-    per_order = order_products(lines)
+    per_order = order_products(lines).repartition(tasks, "order_id")
     a = per_order.select("order_id", F.col("product_id").alias("product_a"), F.col("lines").alias("_la"))
     b = per_order.select("order_id", F.col("product_id").alias("product_b"), F.col("lines").alias("_lb"))
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import ratio
 from orderlens.operators import global_positions, value_ranks
-from orderlens.operators.baskets import basket_pair_counts, line_pair_counts
+from orderlens.operators.baskets import basket_pair_counts, line_pair_counts, pairing_tasks
 from orderlens.plans import logistics
 from orderlens.plans.sql_blocks import WITH_JOINED, WITH_LINES
 from orderlens.session import durable
@@ -108,7 +108,7 @@ FROM lines GROUP BY 1
 
 def product_pairs(details: DataFrame) -> DataFrame:
     """Market basket over pairs of lines: how often two products share an order."""
-    return line_pair_counts(priced_lines(details)).orderBy(
+    return line_pair_counts(priced_lines(details), pairing_tasks(details)).orderBy(
         F.col("times_together").desc(), "product_a", "product_b"
     )
 
