@@ -56,7 +56,7 @@ def basket_pair_counts(lines: DataFrame, min_baskets: int = 1) -> DataFrame:
     baskets = lines.select("order_id", "product_id").distinct()
     product_counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     frequent = product_counts.where(F.col("_n") >= min_baskets)
-    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
+    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi").repartition(pairing_tasks(lines), "order_id")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (

@@ -23,7 +23,7 @@ def _lines(spark):
 
 def test_orders_are_paired_by_as_many_tasks_as_there_are_lines_for(spark, monkeypatch):
     monkeypatch.setattr(baskets, "LINES_PER_TASK", 10)
-    for pairs, count in ((products.product_pairs, "times_together"),):
+    for pairs, count in ((products.product_pairs, "times_together"), (products.product_pair_association, "orders_together")):
         found = pairs(_lines(spark))
         assert re.search(r"hashpartitioning\(order_id#\d+L?, 40\)", _plan(found))
         assert sorted((r["product_a"], r["product_b"], r[count]) for r in found.collect()) == [
