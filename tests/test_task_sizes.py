@@ -5,9 +5,7 @@ from __future__ import annotations
 import re
 
 from orderlens.operators import baskets
-from orderlens.plans import products
-
-DETAILS = "order_id bigint, line_no int, product_id bigint, quantity int, unit_price decimal(19,4), discount decimal(5,4)"
+from orderlens.plans import assortment, products
 
 
 def _plan(df) -> str:
@@ -29,3 +27,9 @@ def test_orders_are_paired_by_as_many_tasks_as_there_are_lines_for(spark, monkey
         assert sorted((r["product_a"], r["product_b"], r[count]) for r in found.collect()) == [
             (a, b, 100) for a in range(4) for b in range(a + 1, 4)
         ]
+
+
+def test_partners_are_found_by_as_many_tasks_as_there_are_lines_for(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 10)
+    partners = assortment.strongest_partners(_lines(spark))
+    assert re.search(r"hashpartitioning\(order_id#\d+L?, 40\)", _plan(partners))
