@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import day_gap
+from orderlens.functions import day_gap, net_amount
 from orderlens.plans.conformance import CONFORM_COUNTRIES_SQL, conform_countries
 from orderlens.plans.customers import (
     CUSTOMER_LIFETIME_REVENUE_SQL,
@@ -16,7 +16,7 @@ from orderlens.plans.customers import (
     rfm_segments,
 )
 from orderlens.plans.sql_blocks import WITH_CURRENT, WITH_JOINED
-from orderlens.sources import Tables, current_headers, priced_lines
+from orderlens.sources import Tables, current_headers
 
 
 def sales_mart(tables: Tables) -> DataFrame:
@@ -39,7 +39,7 @@ def sales_mart(tables: Tables) -> DataFrame:
     shipped = F.col("shipped_date") >= F.col("order_date")
     orders = (
         current_headers(tables.order_headers)
-        .join(countries, "ship_country", "left")
+        .join(F.broadcast(countries), "ship_country", "left")  # a few spellings for each country
         .join(customers, "customer_id", "left")
         .join(reps, "employee_id", "left")
         .join(carriers, "ship_via", "left")
@@ -50,7 +50,12 @@ def sales_mart(tables: Tables) -> DataFrame:
             F.when(shipped, F.col("shipped_date") > F.col("required_date")).alias("is_late"),
         )
     )
-    return priced_lines(tables.order_details).join(orders, "order_id").join(products, "product_id", "left").select(
+    # lines are narrow when they go to their products, and go to their order only once
+    same = Window.partitionBy("product_id").orderBy("product_name", "category_name")
+    products = products.withColumn("_entry", F.row_number().over(same))
+    lines = tables.order_details.join(products, "product_id", "left").repartition("order_id")
+    lines = lines.dropDuplicates(["order_id", "line_no", "_entry"]).withColumn("net", net_amount())
+    return lines.join(orders, "order_id").select(
         "order_id", "line_no", "order_date", "customer_id", "customer_name", "ship_country", "employee_name",
         "shipper_name", "product_id", "product_name", "category_name", "quantity",
         F.col("net").cast("decimal(38,8)").alias("net_amount"), "days_to_ship", "is_late",

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from dataclasses import fields
 
 from orderlens.operators import baskets
-from orderlens.plans import assortment, products
+from orderlens.plans import assortment, mart, products
+from orderlens.sources import Tables
+from orderlens.sources.schemas import SCHEMAS
 
 
 def _plan(df) -> str:
@@ -33,3 +36,8 @@ def test_partners_are_found_by_as_many_tasks_as_there_are_lines_for(spark, monke
     monkeypatch.setattr(baskets, "LINES_PER_TASK", 10)
     partners = assortment.strongest_partners(_lines(spark))
     assert re.search(r"hashpartitioning\(order_id#\d+L?, 40\)", _plan(partners))
+
+
+def test_lines_of_the_mart_go_to_their_order_once(spark):
+    empty = {f.name: spark.createDataFrame([], SCHEMAS[f.name]) for f in fields(Tables)}
+    assert not re.search(r"hashpartitioning\(order_id#\d+L?, line_no", _plan(mart.sales_mart(Tables(**empty))))
