@@ -9,6 +9,7 @@ from orderlens.operators import baskets
 from orderlens.plans import assortment, mart, products
 from orderlens.sources import Tables
 from orderlens.sources.schemas import SCHEMAS
+from orderlens.streaming import revenue
 
 
 def _plan(df) -> str:
@@ -38,6 +39,16 @@ def test_partners_are_found_by_as_many_tasks_as_there_are_lines_for(spark, monke
     assert re.search(r"hashpartitioning\(order_id#\d+L?, 40\)", _plan(partners))
 
 
+def test_windows_of_a_product_are_summed_where_its_days_are(spark):
+    units = spark.createDataFrame([(1, 7, 2), (2, 7, 3)], revenue.ORDER_UNITS_SCHEMA)
+    headers = spark.sql("""SELECT id AS order_id, 1 AS row_version, TIMESTAMP_NTZ'2024-03-01 10:00:00' + make_dt_interval(int(id)) AS order_date
+                           FROM range(1, 3)""")
+    weeks = revenue.sliding_week_units_of(units, headers)
+    assert not re.search(r"hashpartitioning\((w|window)", _plan(weeks))
+    found = {str(r["window_start"].date()): r["units"] for r in weeks.collect()}
+    assert found == {"2024-02-25": 2, **{f"2024-02-{d}": 5 for d in range(26, 30)}, "2024-03-01": 5, "2024-03-02": 5, "2024-03-03": 3}
+
+
 def test_lines_of_the_mart_go_to_their_order_once(spark):
     empty = {f.name: spark.createDataFrame([], SCHEMAS[f.name]) for f in fields(Tables)}
     assert not re.search(r"hashpartitioning\(order_id#\d+L?, line_no", _plan(mart.sales_mart(Tables(**empty))))
