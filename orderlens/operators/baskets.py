@@ -53,10 +53,14 @@ def basket_pair_counts(lines: DataFrame, min_baskets: int = 1) -> DataFrame:
     Products in fewer than ``min_baskets`` baskets are dropped before pairing.
     Returns product_a, product_b, n_ab, n_a, n_b.
     """
-    baskets = lines.select("order_id", "product_id").distinct()
+    tasks = pairing_tasks(lines)
+    # dealt before repeats are dropped: a task that reads a large file would remember all its lines
+    baskets = lines.select("order_id", "product_id").repartition(tasks, "order_id").distinct()
     product_counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     frequent = product_counts.where(F.col("_n") >= min_baskets)
-    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi").repartition(pairing_tasks(lines), "order_id")
+    kept = baskets
+    if min_baskets > 1:
+        kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi").repartition(tasks, "order_id")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.baskets import basket_pair_counts
-from orderlens.session import durable
+from orderlens.operators.baskets import basket_pair_counts, pairing_tasks
+from orderlens.session import durable, shuffled_over
 
 
 def strongest_partners(details: DataFrame, deviations: float = 4.0) -> DataFrame:
@@ -16,7 +16,8 @@ def strongest_partners(details: DataFrame, deviations: float = 4.0) -> DataFrame
     chance would have it, in standard deviations; weaker pairs are no partners. A pair
     has one strength from both sides, and equally strong ones go by their ids.
     """
-    orders = details.agg(F.count_distinct("order_id")).scalar()
+    by_order = details.select("order_id").repartition(pairing_tasks(details), "order_id")
+    orders = by_order.agg(F.count_distinct("order_id")).scalar()
     by_chance = F.col("n_a") * F.col("n_b") / orders
     pairs = (
         basket_pair_counts(details)
@@ -43,7 +44,8 @@ def product_groups(details: DataFrame, deviations: float = 4.0) -> DataFrame:
     that are followed, so long chains need few rounds. Products without a partner are
     in no group.
     """
-    partners = durable(strongest_partners(details, deviations))
+    with shuffled_over(details.sparkSession, pairing_tasks(details)):
+        partners = durable(strongest_partners(details, deviations))
     back = partners.select(F.col("product_id").alias("partner_id"), F.col("partner_id").alias("back"))
     ends = (F.col("back") == F.col("product_id")) & (F.col("product_id") < F.col("partner_id"))
     leads = partners.join(back, "partner_id").select(

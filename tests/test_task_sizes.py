@@ -39,6 +39,18 @@ def test_partners_are_found_by_as_many_tasks_as_there_are_lines_for(spark, monke
     assert re.search(r"hashpartitioning\(order_id#\d+L?, 40\)", _plan(partners))
 
 
+def test_every_step_towards_the_partners_follows_the_lines(spark, monkeypatch):
+    plans, durable = [], assortment.durable
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 10)
+    monkeypatch.setattr(assortment, "durable", lambda df: (plans.append(_plan(df)), durable(df))[1])
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    assortment.product_groups(_lines(spark))
+    assert set(re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plans[0])) == {"40"}
+    # lines are dealt before any of them are remembered
+    assert not re.search(r"HashAggregate.*\n(.*(Project|Filter).*\n)*.*Range", plans[0])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == tasks
+
+
 def test_windows_of_a_product_are_summed_where_its_days_are(spark):
     units = spark.createDataFrame([(1, 7, 2), (2, 7, 3)], revenue.ORDER_UNITS_SCHEMA)
     headers = spark.sql("""SELECT id AS order_id, 1 AS row_version, TIMESTAMP_NTZ'2024-03-01 10:00:00' + make_dt_interval(int(id)) AS order_date
