@@ -86,6 +86,22 @@ def test_noise_is_rejected_and_running_text_kept(spark):
     assert kept == set(range(60))
 
 
+def _sentences(rng, parts, n):
+    """Running text of a small made-up grammar: one word of each part in turn."""
+    return " ".join(rng.choice(part.split()) for _ in range(n) for part in parts)
+
+
+def test_words_in_no_order_are_rejected(spark):
+    rng = random.Random(2)
+    parts = ["the a this", "old young tall happy", "farmer teacher sailor doctor", "quickly often never",
+             "sees finds buys paints", "the a this", "red green small broken", "house boat bridge garden.", "Then But And"]
+    clean = [_sentences(rng, parts, 30) for _ in range(120)]
+    mixed = [" ".join(rng.sample(text.split(), 270)) for text in clean[:6]]  # the words of real sentences, shuffled
+    rows = [(i, t, "en", None) for i, t in enumerate(clean + mixed)]
+    judged = judge_quality(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert {r["doc_id"] for r in judged if r["kept"]} == set(range(120)) and not any(r["base_failed"] for r in judged)
+
+
 @pytest.mark.parametrize("in_shard", [4096, 1])
 def test_passages_that_stand_earlier_are_removed(documents, texts, monkeypatch, in_shard):
     monkeypatch.setattr(repeated_passages, "MOST_IN_SHARD", in_shard)  # 1 leaves the windows of all shards to hashes
