@@ -93,7 +93,7 @@ def identify_languages(
     ``und`` and a score of 0. Repeated rows stay; other input columns are
     ignored; an empty table gives an empty result.
     """
-    carried = Carried(documents, carry)
+    carried = Carried(documents, carry, {"doc_id": doc_id, "text": text})
     chosen = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *carried.columns)
     sent = chosen.sparkSession.sparkContext.broadcast(model)
 

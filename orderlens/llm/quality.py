@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.carried import Carried
 from orderlens.llm.storage import stored
-from orderlens.llm.text_model import BundleScores, count_grams, in_bundles, score_grams
+from orderlens.llm.text_model import PART_BYTES, BundleScores, count_grams, in_bundles, score_grams
 from orderlens.llm.words import blocks, mixed, ngram_hashes, split_words, text_array, text_bytes, within
 
 LEAST_WORDS = 20
@@ -118,7 +118,7 @@ def judge_quality(
     language form a group of their own. Repeated rows are judged alike; other
     input columns are ignored; an empty table gives an empty result.
     """
-    carried = Carried(documents, carry)
+    carried = Carried(documents, carry, {"doc_id": doc_id, "lang": lang, "text": text})
     chosen = documents.select(
         F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text"), *carried.columns
     )
@@ -135,14 +135,15 @@ def judge_quality(
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, values, known = [], [], None
-        for block in blocks(batches):
+        for block in blocks(batches, limit=PART_BYTES):
             is_text = pc.is_null(block.column("scores"))
             of_bundle, block = block.filter(pc.invert(is_text)), block.filter(is_text)
             grams += of_bundle.column("grams").to_pylist()
             values += of_bundle.column("scores").to_pylist()
             if not block.num_rows:
                 continue
-            known = known or BundleScores(grams, values)
+            if known is None:
+                known, grams, values = BundleScores(grams, values), [], []
             measures = text_measures(block.column("text"))
             surprise = np.where(measures["n_words"] > 0, known.surprise(block.column("text")), np.nan)
             yield pa.record_batch({

@@ -29,8 +29,14 @@ SHORTEST = 3
 SHARDS = 256
 #: Bytes of text in a bundle of documents.
 BUNDLE_BYTES = 16 << 20
-#: Bytes of text whose n-grams are sorted at once.
-SLICE_BYTES = 2 << 20
+#: Bytes of text read at once, and of those whose n-grams are sorted at once: an
+#: n-gram takes many times the room of its letter.
+PART_BYTES = 1 << 20
+SLICE_BYTES = 512 << 10
+#: N-grams that are gathered, at least, before equal ones are added up.
+LEAST_ADDED = 256 << 10
+#: Different n-grams that a task counts before it passes them on.
+MOST_COUNTED = 2 << 20
 
 _DOCUMENT_BITS = np.uint64(16)
 _BYTE = np.uint64(8)
@@ -67,8 +73,11 @@ def _runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
 
 def _added(grams: list[np.ndarray], uses: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams, sorted, with the sum of their uses."""
-    kinds, of = np.unique(np.concatenate(grams), return_inverse=True)
-    return kinds, np.bincount(of, np.concatenate(uses), len(kinds)).astype(np.int64)
+    found = np.concatenate(grams)
+    order = np.argsort(found, kind="stable")
+    found = found[order]
+    starts = np.concatenate([[0], np.flatnonzero(found[1:] != found[:-1]) + 1])
+    return found[starts], np.add.reduceat(np.concatenate(uses)[order], starts)
 
 
 def _to_bytes(grams: np.ndarray) -> bytes:
@@ -88,33 +97,44 @@ def in_bundles(documents: DataFrame) -> tuple[DataFrame, int]:
     return documents.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "text"), F.lit(bundles)).cast("int")), bundles
 
 
+def _in_shards(bundle: int, kinds: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    shard = (mixed(kinds >> _BYTE & np.uint64(0xFFFF)) % np.uint64(SHARDS)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    borders = np.searchsorted(shard[order], np.arange(SHARDS + 1))
+    own = [(i, order[a:b]) for i, (a, b) in enumerate(zip(borders[:-1], borders[1:])) if b > a]
+    return pa.record_batch({
+        "bundle": pa.array([bundle] * len(own), pa.int32()), "shard": pa.array([i for i, _ in own], pa.int32()),
+        "grams": [_to_bytes(kinds[x]) for _, x in own], "uses": [counts[x].tobytes() for _, x in own],
+    })
+
+
+def count_bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of the one bundle that a task reads, in bounded memory."""
+    bundle, grams, uses, most = None, [], [], LEAST_ADDED
+    for block in blocks(batches, limit=PART_BYTES):
+        bundle = block.column("bundle")[0].as_py() if block.num_rows else bundle
+        for _, kinds, starts, places in _runs(block.column("text")):
+            grams.append(kinds)
+            uses.append(np.diff(starts, append=len(places)))
+            if sum(map(len, grams)) > most:
+                grams, uses = ([x] for x in _added(grams, uses))
+                if len(grams[0]) > MOST_COUNTED:
+                    yield _in_shards(bundle, grams[0], uses[0])
+                    grams, uses = [], []
+                most = LEAST_ADDED + 3 * sum(map(len, grams)) // 2
+    if grams:
+        yield _in_shards(bundle, *_added(grams, uses))
+
+
 def count_grams(documents: DataFrame, bundles: int) -> DataFrame:
     """(bundle, shard, grams, uses) over the whole texts of all documents: the
-    n-grams of each bundle as sorted arrays."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bundle, grams, uses = None, [], []
-        for block in blocks(batches):
-            bundle = block.column("bundle")[0].as_py() if block.num_rows else bundle
-            for _, kinds, starts, places in _runs(block.column("text")):
-                grams.append(kinds)
-                uses.append(np.diff(starts, append=len(places)))
-            if len(grams) > 8:
-                grams, uses = ([x] for x in _added(grams, uses))
-        if not grams:
-            return
-        kinds, counts = _added(grams, uses)
-        shard = (mixed(kinds >> _BYTE & np.uint64(0xFFFF)) % np.uint64(SHARDS)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        borders = np.searchsorted(shard[order], np.arange(SHARDS + 1))
-        own = [(i, order[a:b]) for i, (a, b) in enumerate(zip(borders[:-1], borders[1:])) if b > a]
-        yield pa.record_batch({
-            "bundle": pa.array([bundle] * len(own), pa.int32()), "shard": pa.array([i for i, _ in own], pa.int32()),
-            "grams": [_to_bytes(kinds[x]) for _, x in own], "uses": [counts[x].tobytes() for _, x in own],
-        })
+    n-grams of each bundle as sorted arrays.
 
+    A bundle with very many different n-grams has several rows for a shard, whose
+    uses add up.
+    """
     dealt = documents.select("bundle", "text").repartitionById(bundles, F.col("bundle"))
-    return dealt.mapInArrow(count, "bundle int, shard int, grams binary, uses binary")
+    return dealt.mapInArrow(count_bundle, "bundle int, shard int, grams binary, uses binary")
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -178,7 +198,7 @@ class BundleScores:
         found = np.concatenate([np.zeros(0, np.uint64), *map(_from_bytes, grams)])
         order = np.argsort(found)
         self.grams = found[order]
-        self.scores = np.frombuffer(b"".join(scores), np.float16).astype(np.float64)[order]
+        self.scores = np.frombuffer(b"".join(scores), np.float16)[order]
 
     def surprise(self, column: pa.Array) -> np.ndarray:
         """Per text the mean negative log probability of a byte; NaN for an empty text."""

@@ -5,13 +5,16 @@ from __future__ import annotations
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm import repeated_passages, similarity_join
 from orderlens.llm.byte_network import new_network
+from orderlens.llm.carried import Carried
 from orderlens.llm.components import connected_components
 from orderlens.llm.fingerprints import BINS, fingerprint_documents, likeness, with_next
 from orderlens.llm.language_id import UNKNOWN, identify_languages, learn_languages
@@ -20,6 +23,7 @@ from orderlens.llm.quality import judge_quality
 from orderlens.llm.repeated_passages import remove_repeated_passages
 from orderlens.llm.similarity_join import similar_documents
 from orderlens.llm.suffix_automaton import SuffixAutomaton
+from orderlens.llm.text_model import count_bundle
 
 SCHEMA = "doc_id long, text string, lang string, n_words string"
 
@@ -102,6 +106,30 @@ def test_words_in_no_order_are_rejected(spark):
     assert {r["doc_id"] for r in judged if r["kept"]} == set(range(120)) and not any(r["base_failed"] for r in judged)
 
 
+def test_counting_a_bundle_takes_bounded_memory():
+    # made-up texts in which hardly any run of six characters comes twice
+    letters = np.random.default_rng(5).integers(97, 123, (600, 10_000), dtype=np.uint8)
+    batch = pa.record_batch({"bundle": pa.array([0] * 600, pa.int32()), "text": [bytes(x).decode() for x in letters]})
+    uses = 0
+    tracemalloc.start()
+    for rows in count_bundle(iter([batch])):
+        uses += sum(int(np.frombuffer(x, np.int64).sum()) for x in rows.column("uses").to_pylist())
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert uses == letters.size
+    assert held < 250e6
+
+
+def test_carried_columns_come_unchanged(spark):
+    rows = [(1, "en", "some words", 7), (2, None, None, None), (None, "de", "", 8)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, text string, n long")
+    apart = table.toDF("a", "b", "c", "d")
+    judged = judge_quality(apart, "a", "c", "b", carry=["a", "b", "c", "d"]).select("a", "b", "c", "d")
+    assert sorted(map(tuple, judged.collect()), key=str) == sorted(rows, key=str)
+    # what an operator reads itself is not sent to its tasks twice
+    assert len(Carried(apart, ["c", "d"], {"text": "c"}).columns) == 1
+
+
 @pytest.mark.parametrize("in_shard", [4096, 1])
 def test_passages_that_stand_earlier_are_removed(documents, texts, monkeypatch, in_shard):
     monkeypatch.setattr(repeated_passages, "MOST_IN_SHARD", in_shard)  # 1 leaves the windows of all shards to hashes
